@@ -44,7 +44,7 @@ def strict_dotted_date(text) -> Column:
     """Parse ``yyyy.M.d`` text strictly; anything else (or an impossible
     calendar day such as 2021.02.30) gives NULL."""
     t = _col(text)
-    return F.when(t.rlike(DOTTED_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy.M.d")))
+    return F.when(t.rlike(DOTTED_DATE_PATTERN), F.try_to_date(t, "yyyy.M.d"))
 
 
 def workbook_date(text) -> Column:
@@ -57,11 +57,11 @@ def workbook_date(text) -> Column:
     t = F.trim(_col(text))
     serial = t.try_cast("bigint")
     return (
-        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(ISO_DATETIME_PATTERN),
               F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
-        .when(t.rlike(DOTTED_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy.M.d")))
-        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, F.lit("MM/dd/yyyy")))
+        .when(t.rlike(DOTTED_DATE_PATTERN), F.try_to_date(t, "yyyy.M.d"))
+        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "MM/dd/yyyy"))
         .when(t.rlike(SERIAL_DAY_PATTERN) & serial.between(1, MAX_EXCEL_SERIAL),
               F.date_add(F.lit(EXCEL_EPOCH).cast("date"), serial.cast("int")))
     )

@@ -125,7 +125,7 @@ def decode_payloads(snapshots: DataFrame) -> DataFrame:
         base.where(payloads.is_object(F.col("_v")))
         .select(
             "fetched_at",
-            F.try_to_date(date_text, F.lit("yyyy-MM-dd")).alias("rate_date"),
+            F.try_to_date(date_text, "yyyy-MM-dd").alias("rate_date"),
             F.coalesce(F.try_variant_get(F.col("_v"), "$.success", "boolean"), F.lit(False)).alias("success"),
             F.explode(payloads.rates_map(F.col("_v"))).alias("currency", "_r"),
         )
