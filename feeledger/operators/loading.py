@@ -37,13 +37,11 @@ def sheet_candidates(rows: DataFrame, whole_file: bool = True) -> DataFrame:
     """Sheet export rows bound by position and converted: integer id after
     trimming, strict dotted date.  With ``whole_file`` an export holding any
     bad row is rejected entirely; otherwise only bad rows are left out."""
-    problem = checks.sheet_problem()
     if whole_file:
-        bad_files = (rows.groupBy("source_file").agg(F.count_if(problem.isNotNull()).alias("bad"))
-                     .where(F.col("bad") > 0).select("source_file"))
-        rows = rows.join(bad_files, "source_file", "left_anti")
+        accepted = sheet_file_verdicts(rows).where(F.col("accepted")).select("source_file")
+        rows = rows.join(accepted, "source_file", "left_semi")
     else:
-        rows = rows.where(problem.isNull())
+        rows = rows.where(checks.sheet_problem().isNull())
     return rows.select(
         ids.sheet_student_id("student_id").alias("student_id"),
         dates.strict_dotted_date("lesson_date").alias("lesson_date"),
@@ -63,25 +61,16 @@ def workbook_candidates(listing: DataFrame, rows: DataFrame, files: DataFrame |
     NULL or blank id is loaded as NULL and only a non-numeric id rejects the
     file; a missing required column or a bad date always does.
     """
-    books = checks.loadable_workbooks(listing).select(
-        "path", "modification_time", checks.missing_columns(F.col("header")).alias("missing"))
-    if files is not None:
-        books = books.join(files.select("path"), "path", "left_semi")
     if check_ids:
         student_id = ids.workbook_student_id("student_id")
-        bad_row = checks.bad_workbook_date("lesson_date") | student_id.isNull()
     else:
         student_id = F.when(~ids.is_blank("student_id"), ids.workbook_student_id("student_id"))
-        bad_row = checks.bad_workbook_date("lesson_date") | (
-            ~ids.is_blank("student_id") & ids.workbook_student_id("student_id").isNull())
-    ok_files = books.where(F.size("missing") == 0).select("path", "modification_time")
-    in_books = rows.join(ok_files.select(F.col("path").alias("source_file")), "source_file", "left_semi")
-    bad_files = (in_books.groupBy("source_file").agg(F.count_if(bad_row).alias("bad"))
-                 .where(F.col("bad") > 0).select("source_file"))
-    accepted = ok_files.join(bad_files, ok_files.path == bad_files.source_file, "left_anti")
-    kept = in_books.join(accepted.select(F.col("path").alias("source_file"),
-                                         F.col("modification_time").alias("batch_time")),
-                         "source_file", "inner")
+    accepted = checks.file_verdicts(listing, rows, check_ids=check_ids).where(F.col("accepted"))
+    if files is not None:
+        accepted = accepted.join(files.select("path"), "path", "left_semi")
+    kept = rows.join(accepted.select(F.col("path").alias("source_file"),
+                                     F.col("modification_time").alias("batch_time")),
+                     "source_file", "inner")
     return kept.select(
         student_id.alias("student_id"),
         dates.workbook_date("lesson_date").alias("lesson_date"),

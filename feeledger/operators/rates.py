@@ -76,6 +76,10 @@ class Rates:
         return {"EUR": 1.0, "USD": self.q_usd, "RUB": self.q_rub, "KRW": self.q_krw}
 
 
+#: How many of the newest payloads are checked before all of them are.
+NEWEST_FIRST = 16
+
+
 class NoUsableSnapshot(ValueError):
     """No saved payload passes the checks for the requested date."""
 
@@ -87,7 +91,15 @@ def rates_as_of(snapshots: DataFrame, as_of) -> Rates:
     rates as literals (constant-folded, no join).  Raises
     :class:`NoUsableSnapshot` when nothing qualifies, before any report runs.
     """
-    row = snapshot_as_of(snapshots, as_of).first()
+    # Most nights' payloads are usable, so first check only the newest few
+    # fetched by as_of (a top-n on the fetch time, no JSON parsing); only if
+    # none of them is usable are all earlier payloads checked.  Both paths
+    # pick the same snapshot.
+    eligible = snapshots.where(dates.fetched_before_end_of(F.col("fetched_at"), dates.as_date(as_of)))
+    newest = eligible.orderBy(F.col("fetched_at").desc(), F.col("payload").desc()).limit(NEWEST_FIRST)
+    row = snapshot_as_of(newest, as_of).first()
+    if row is None or row["fetched_at"] is None:
+        row = snapshot_as_of(eligible, as_of).first()
     if row is None or row["fetched_at"] is None:
         raise NoUsableSnapshot(f"no usable exchange-rate snapshot fetched by {as_of}")
     return Rates(row["fetched_at"], row["q_usd"], row["q_rub"], row["q_krw"])

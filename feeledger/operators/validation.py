@@ -114,15 +114,25 @@ def batch_violations(listing: DataFrame, rows: DataFrame) -> DataFrame:
             .where(F.col("rows") > 0))
 
 
-def file_verdicts(listing: DataFrame, rows: DataFrame) -> DataFrame:
-    """``path, accepted, rows_read`` for every loadable workbook: accepted
-    when the header is complete and every row has a valid date and id."""
-    files = header_check(listing).select("path", "ok")
+def bad_workbook_row(check_ids: bool = True) -> Column:
+    """A row that fails its workbook: an unreadable date, or an id that is
+    not a whole number (with ``check_ids=False`` a NULL or blank id passes,
+    as in the plain loader)."""
+    bad_id = bad_workbook_id("student_id")
+    if not check_ids:
+        bad_id = ~ids.is_blank("student_id") & bad_id
+    return bad_workbook_date("lesson_date") | bad_id
+
+
+def file_verdicts(listing: DataFrame, rows: DataFrame, check_ids: bool = True) -> DataFrame:
+    """``path, modification_time, accepted, rows_read`` for every loadable
+    workbook: accepted when the header is complete and no row fails."""
+    files = header_check(listing).join(listing.select("path", "modification_time"), "path")
     per_file = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(bad_workbook_date("lesson_date") | bad_workbook_id("student_id")).alias("bad_rows"))
+        F.count_if(bad_workbook_row(check_ids)).alias("bad_rows"))
     joined = files.join(per_file, files.path == per_file.source_file, "left")
     return joined.select(
-        "path",
+        "path", "modification_time",
         (F.col("ok") & (F.coalesce(F.col("bad_rows"), F.lit(0)) == 0)).alias("accepted"),
         F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"))

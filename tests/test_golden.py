@@ -126,3 +126,22 @@ def test_rates_from_a_snapshot_table(spark):
     assert rates.q == Q
     with pytest.raises(fx.NoUsableSnapshot):
         fx.rates_as_of(snaps, D(2024, 12, 14))
+
+
+def test_rates_fall_back_past_many_failed_fetches(spark):
+    # Made-up payloads: one usable snapshot followed by more failed fetches
+    # than the quick check looks at.
+    good = {"success": True, "rates": {"USD": 1.25, "RUB": 100, "KRW": 1500}}
+    rows = [(dt.datetime(2024, 12, 1, 22, 0), json.dumps(good))]
+    rows += [(dt.datetime(2024, 12, 2 + i, 22, 0), json.dumps({"success": False})) for i in range(fx.NEWEST_FIRST + 3)]
+    snaps = spark.createDataFrame(rows, "fetched_at timestamp, payload string")
+    rates = fx.rates_as_of(snaps, AS_OF + dt.timedelta(days=30))
+    assert rates.q == Q and rates.fetched_at == dt.datetime(2024, 12, 1, 22, 0)
+
+
+def test_rates_tie_goes_to_greater_payload(spark):
+    a = json.dumps({"success": True, "rates": {"USD": 1.0, "RUB": 1.0, "KRW": 1.0}})
+    b = json.dumps({"success": True, "rates": {"USD": 2.0, "RUB": 2.0, "KRW": 2.0}})
+    at = dt.datetime(2024, 12, 15, 22, 0)
+    snaps = spark.createDataFrame([(at, a), (at, b)], "fetched_at timestamp, payload string")
+    assert fx.rates_as_of(snaps, AS_OF).q_usd == 2.0
