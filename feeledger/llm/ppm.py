@@ -36,9 +36,9 @@ from feeledger.llm.common import Numbered, documents as read_documents, find, me
 ORDER = 4
 #: Never occurs in UTF-8: stands before the first byte and after the last.
 EDGE = b"\xff"
-BLOCK_BYTES = 24 * 2**20
+BLOCK_BYTES = 14 * 2**20
 #: Bytes whose contexts are sorted at once.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 NOTES = "kind string, shard int, block int, keys binary, counts binary"
 ANSWERS = "kind string, block int, keys binary, answers binary, distinct long, total long"
