@@ -13,7 +13,7 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     where it is not the smallest, linked to the smallest among them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     least = least.select("a", F.least("a", "least").alias("least"))
-    moved = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.where("a != least").withColumnRenamed("least", "b")).where("a != b").distinct()
 
 
@@ -35,5 +35,5 @@ def components(links: DataFrame) -> DataFrame:
         mark = now
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         current = _to_smallest(large.distinct())

@@ -55,6 +55,12 @@ LINKS = "a long, b long"
 CHECKED = "text_key long, links long, root long"
 
 
+def grown(df: DataFrame) -> DataFrame:
+    """One side of a join of tables that both grow with the corpus: merged at
+    every size, so that the plan that is tried is the plan that runs at scale."""
+    return df.hint("merge")
+
+
 def runs_needed(similarity: float = SIMILARITY, missed: float = MISSED) -> int:
     return math.ceil(math.log(missed) / math.log(1 - similarity))
 
@@ -168,7 +174,7 @@ def candidate_links(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataF
     """Links that connect all texts whose sketches met in a bucket and agree.
     Texts with equal sketches are linked at once, and one of them goes on."""
     first = texts.groupBy("sketch").agg(F.min("text_key").alias("first"), F.any_value("buckets").alias("buckets"))
-    found = texts.join(first, "sketch").where("text_key != first").select(F.col("text_key").alias("a"), F.col("first").alias("b"))
+    found = texts.join(grown(first), "sketch").where("text_key != first").select(F.col("text_key").alias("a"), F.col("first").alias("b"))
     open_rows = first.select(F.explode("buckets").alias("bucket"), F.col("first").alias("text_key"), "sketch")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -191,7 +197,7 @@ def candidate_links(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataF
     while True:
         sizes = stored(open_rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
         total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-        sized = open_rows.join(sizes, "bucket")
+        sized = open_rows.join(grown(sizes), "bucket")
         tasks = 1 + (total or 0) // bucket_texts
         small = sized.where(F.col("size") <= bucket_texts).withColumn("task", F.pmod(F.xxhash64("bucket"), F.lit(tasks)))
         found = found.unionByName(small.select("task", "bucket", "text_key", "sketch").groupBy("task").applyInArrow(compare, LINKS))
@@ -256,14 +262,14 @@ def exact_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFra
     """The number of links of each text in a candidate group, and links that
     connect those that belong together."""
     members = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()).join(
-        texts.select(F.col("text_key").alias("node"), "first_doc", "copies", "n_chars"), "node")
+        grown(texts.select(F.col("text_key").alias("node"), "first_doc", "copies", "n_chars")), "node")
     sizes = members.groupBy("root").agg(F.count("*").alias("size"), F.sum("n_chars").alias("chars"))
     blocks = F.greatest(F.ceil(F.col("size") / BLOCK_TEXTS), F.ceil(F.col("chars") / BLOCK_CHARS)).cast("int")
     sizes = stored(sizes.select("root", blocks.alias("blocks"), "chars"), "group-sizes")
     tasks = 1 + (sizes.where("blocks = 1").agg(F.sum("chars")).first()[0] or 0) // BLOCK_CHARS
-    placed = members.join(sizes.drop("chars"), "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = members.join(grown(sizes.drop("chars")), "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = stored(placed.select(F.xxhash64("first_doc", "node").alias("row_key"), "node", "root", "copies", "blocks", "block"), "group-members")
-    rows = docs.select(F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"), "text").join(members, "row_key")
+    rows = docs.select(F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"), "text").join(grown(members), "row_key")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = rows.select("*", other).select(
         F.when(F.col("blocks") > 1, F.col("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(tasks))).alias("task"), F.least("block", "other").alias("low"),
@@ -281,7 +287,7 @@ def classify(docs: DataFrame, missed: float = MISSED) -> tuple[DataFrame, DataFr
     checked = stored(exact_links(docs, texts, components(candidate_links(texts))), "exact-links")
     roots = components(checked.where("text_key != root").select(F.col("text_key").alias("a"), F.col("root").alias("b")))
     links = checked.groupBy("text_key").agg(F.sum("links").alias("links"))
-    classes = texts.select("text_key", "first_doc", "copies").join(links, "text_key", "left").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+    classes = texts.select("text_key", "first_doc", "copies").join(grown(links), "text_key", "left").join(grown(roots.withColumnRenamed("node", "text_key")), "text_key", "left").select(
         "text_key", "first_doc", F.coalesce("root", "text_key").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sketches.select("doc_id", "text_key"), stored(classes, "classes")
 
@@ -292,9 +298,9 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     a near or exact copy of its own."""
     rows, classes = classify(docs)
     first = classes.groupBy("root").agg(F.min("first_doc").alias("class_id"))
-    named = classes.join(first, "root").select("text_key", "class_id", "n_links")
+    named = classes.join(grown(first), "root").select("text_key", "class_id", "n_links")
     alone = docs.where(F.coalesce(F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")), F.lit(0)) == 0)
-    return rows.join(named, "text_key").select("doc_id", "class_id", "n_links").unionByName(
+    return rows.join(grown(named), "text_key").select("doc_id", "class_id", "n_links").unionByName(
         alone.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("doc_id").cast("long").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
@@ -306,7 +312,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
         F.xxhash64("kept.first_doc", "kept.text_key").alias("kept_row")), "kept-rows")
     row_key = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text"))
     worded = F.coalesce(F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")), F.lit(0)) > 0
-    chosen_rows = docs.where(worded).withColumn("kept_row", row_key).join(kept, "kept_row").dropDuplicates(["kept_row"]).drop("kept_row")
+    chosen_rows = docs.where(worded).withColumn("kept_row", row_key).join(grown(kept), "kept_row").dropDuplicates(["kept_row"]).drop("kept_row")
     return chosen_rows.unionByName(docs.where(~worded))
 
 
