@@ -30,8 +30,16 @@ def _col(c) -> Column:
 
 
 def parsed(payload) -> Column:
-    """The payload as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(payload))
+    """The payload as VARIANT, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value, so text behind it would pass.  In
+    an array the payload must be the only element, and in an object a field
+    behind it must still be found; no text passes both."""
+    text = _col(payload)
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[1]", "variant").isNull()
+    closed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":1}'))), "$.end", "int") == 1
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(listed & alone & closed, F.try_parse_json(text))
 
 
 def is_object(v: Column) -> Column:

@@ -7,9 +7,9 @@ first accepted row of every key that is not stored, so the whole history of
 batches is loaded with one ordered aggregation (``min_by`` over the arrival
 order, partially aggregated before the shuffle, so a key repeated in many
 files costs one row per map task) and one NULL-safe anti-join against the
-stored keys.  Stored keys are first narrowed to those the candidates
-mention (a semi-join that Spark broadcasts when the candidates are small),
-so a nightly load does not shuffle the whole lesson history.
+stored keys.  The candidates are written to the shared folder first, so Spark
+knows how few they are: it broadcasts them to the stored lessons of their dates,
+and a nightly load does not shuffle the lesson history.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feeledger.functions import dates, ids
 from feeledger.operators import validation as checks
+from feeledger.session import stored as saved
 
 KEY = ["student_id", "lesson_date", "lesson_type"]
 LESSON_COLUMNS = ["student_id", "lesson_date", "lesson_type", "student_name"]
@@ -65,9 +66,10 @@ def workbook_candidates(listing: DataFrame, rows: DataFrame, files: DataFrame |
         student_id = ids.workbook_student_id("student_id")
     else:
         student_id = F.when(~ids.is_blank("student_id"), ids.workbook_student_id("student_id"))
-    accepted = checks.file_verdicts(listing, rows, check_ids=check_ids).where(F.col("accepted"))
     if files is not None:
-        accepted = accepted.join(files.select("path"), "path", "left_semi")
+        listing = listing.join(files.select("path"), "path", "left_semi")
+    rows = rows.join(listing.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+    accepted = checks.file_verdicts(listing, rows, check_ids=check_ids).where(F.col("accepted"))
     kept = rows.join(accepted.select(F.col("path").alias("source_file"),
                                      F.col("modification_time").alias("batch_time")),
                      "source_file", "inner")
@@ -108,7 +110,11 @@ def _null_safe(left: str, right: str, key=KEY) -> Column:
 
 
 def not_stored(candidates: DataFrame, stored: DataFrame, key=KEY) -> DataFrame:
-    """Candidates whose key no stored row has (NULL-safe comparison)."""
+    """Candidates whose key no stored row has (NULL-safe comparison).  Only
+    stored lessons within the candidates' dates are read."""
+    candidates = saved(candidates, "load-candidates")
+    first, last = candidates.agg(F.min("lesson_date"), F.max("lesson_date")).first()
+    stored = stored.where(F.col("lesson_date").between(F.lit(first), F.lit(last)) | F.col("lesson_date").isNull())
     wanted = candidates.select(*key).alias("_w")
     relevant = stored.select(*key).alias("_s").join(wanted, _null_safe("_s", "_w", key), "left_semi")
     return candidates.alias("_c").join(relevant.alias("_r"), _null_safe("_c", "_r", key), "left_anti")

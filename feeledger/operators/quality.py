@@ -32,14 +32,15 @@ def unpriced_lessons(lesson: DataFrame, students: DataFrame) -> DataFrame:
     """Per student and problem, joined lessons that reports drop or price at
     zero: NULL fee, NULL currency, or a currency outside the four report
     currencies (first problem in that order wins)."""
-    joined = lesson.select("student_id").join(
+    # Counted per student before the join, so no student is a hot key there.
+    joined = lesson.groupBy("student_id").agg(F.count(F.lit(1)).alias("n")).join(
         students.select("student_id", "fee", "currency"), "student_id", "inner")
     problem = (F.when(F.col("fee").isNull(), F.lit(NULL_FEE))
                .when(F.col("currency").isNull(), F.lit(NULL_CURRENCY))
                .when(~F.col("currency").isin(*REPORT_CURRENCIES), F.lit(OTHER_CURRENCY)))
-    return (joined.select("student_id", problem.alias("problem"))
+    return (joined.select("student_id", problem.alias("problem"), "n")
             .where(F.col("problem").isNotNull())
-            .groupBy("student_id", "problem").agg(F.count(F.lit(1)).alias("lessons")))
+            .groupBy("student_id", "problem").agg(F.sum("n").alias("lessons")))
 
 
 def duplicate_students(lesson: DataFrame, students: DataFrame) -> DataFrame:
@@ -80,11 +81,10 @@ def student_name_mismatch(lesson: DataFrame, students: DataFrame) -> DataFrame:
 def lessons_per_student_month(lesson: DataFrame, students: DataFrame) -> DataFrame:
     """Lesson rows and distinct lesson days per registered student and month
     (a semi-join, so a student listed twice is not counted twice)."""
-    registered = lesson.select("student_id", "lesson_date").where(F.col("lesson_date").isNotNull()).join(
-        students.select("student_id"), "student_id", "left_semi")
-    return (registered.withColumn("month", dates.month_end("lesson_date"))
-            .groupBy("student_id", "month")
-            .agg(F.count(F.lit(1)).alias("lessons"), F.count_distinct("lesson_date").alias("distinct_days")))
+    per_month = (lesson.select("student_id", "lesson_date").where(F.col("lesson_date").isNotNull())
+                 .groupBy("student_id", dates.month_end("lesson_date").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("lessons"), F.count_distinct("lesson_date").alias("distinct_days")))
+    return per_month.join(students.select("student_id"), "student_id", "left_semi")
 
 
 def _active(lesson: DataFrame) -> DataFrame:

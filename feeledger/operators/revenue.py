@@ -55,6 +55,17 @@ def revenue_by(priced: DataFrame, keys: list) -> DataFrame:
     )
 
 
+def revenue_by_student(lesson: DataFrame, students: DataFrame, keys: list) -> DataFrame:
+    """``revenue`` and ``lessons`` per student, ``keys`` and currency.  Lessons
+    are counted per student before the join, so a student who holds a large
+    share of all lessons is a few rows by then."""
+    counts = lesson.where(F.col("lesson_date").isNotNull() & F.col("student_id").isNotNull()).groupBy("student_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    dim = students.select("student_id", "fee", "currency").where(F.col("currency").isNotNull())
+    joined = counts.join(dim, "student_id", "inner")
+    return joined.groupBy("student_id", *keys, "currency").agg(
+        F.sum(money.fee_or_zero("fee") * F.col("_n")).cast(money.SUM_TYPE).alias("revenue"), F.sum("_n").alias("lessons"))
+
+
 def revenue_by_day_currency(lesson: DataFrame, students: DataFrame) -> DataFrame:
     """``lesson_date, currency, revenue, lessons``: the long form of the daily report."""
     return revenue_by(priced_lessons(lesson, students), ["lesson_date", "currency"])

@@ -184,3 +184,22 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = ld.sheet_file_verdicts(sheets).unionByName(
         checks.file_verdicts(listing, books).select(F.col("path").alias("source_file"), "rows_read", "accepted"))
     return ld.file_audit(files, _history_candidates(spark, tables_dir), tables.lesson(spark, tables_dir))
+
+
+def rejected_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sheet export and workbook that a load rejects: one row per failed
+    check with the rows that fail it, for the office to correct and resend."""
+    sheets = tables.sheet_rows(spark, tables_dir).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(ids.sheet_student_id("student_id").isNull()).alias("bad_id"),
+        F.count_if(dates.strict_dotted_date("lesson_date").isNull()).alias("bad_date"))
+    check = lambda name: F.struct(F.lit(name).alias("check"), F.col(name).alias("failed"))
+    none = F.lit(None).cast("array<string>")
+    sheets = sheets.select("source_file", F.lit("sheet").alias("kind"), "rows_read", F.explode(F.array(check("bad_id"), check("bad_date"))).alias("c")).where(
+        "c.failed > 0").select("source_file", "kind", "c.check", "c.failed", "rows_read", none.alias("missing"))
+    listing, rows = tables.drop_files(spark, tables_dir), tables.workbook_rows(spark, tables_dir)
+    sizes = rows.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows_read"))
+    books = checks.batch_violations(listing, rows).join(checks.header_check(listing), "path").join(sizes, "path", "left").select(
+        F.col("path").alias("source_file"), F.lit("workbook").alias("kind"), "check", F.col("rows").alias("failed"),
+        F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"), F.when(F.col("check") == checks.MISSING_COLUMNS, F.col("missing")).alias("missing"))
+    return sheets.unionByName(books)

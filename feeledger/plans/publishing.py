@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feeledger.operators import loading as ld, periods, rates as fx, revenue as rv
 from feeledger.plans import reports
 from feeledger.plans.common import resolve_as_of
-from feeledger.session import new_work_dir
+from feeledger.session import new_work_dir, stored as saved
 from feeledger.sinks import csv_reports, lesson_table
 from feeledger.sources import tables
 
@@ -42,7 +42,7 @@ def load_sheet_exports(spark: SparkSession, sheet_rows: DataFrame, table_path: s
     with a bad row are rejected whole and only unseen keys are appended.
     Returns the added rows with ``source_file`` and ``row_number``."""
     stored = lesson_table.read_lessons(spark, table_path)
-    added = ld.new_lessons(ld.sheet_candidates(sheet_rows), stored).checkpoint(eager=True)
+    added = saved(ld.new_lessons(ld.sheet_candidates(sheet_rows), stored), "added-lessons")
     lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at)
     return added.select(*ld.LESSON_COLUMNS, "source_file", F.col("position").alias("row_number"))
 
@@ -56,7 +56,7 @@ def load_workbooks(spark: SparkSession, listing: DataFrame, rows: DataFrame, tab
     files = ld.newest_per_folder(listing) if newest_only else None
     candidates = ld.workbook_candidates(listing, rows, files=files, check_ids=check_ids)
     stored = lesson_table.read_lessons(spark, table_path)
-    added = ld.new_lessons(candidates, stored).checkpoint(eager=True)
+    added = saved(ld.new_lessons(candidates, stored), "added-lessons")
     lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at)
     return added.select(*ld.LESSON_COLUMNS, "source_file", F.col("position").alias("sheet_row"))
 
@@ -87,8 +87,8 @@ def nightly_run(spark: SparkSession, tables_dir: str, table_path: str, reports_d
                    table_path)
     lessons = lesson_table.read_lessons(spark, table_path)
     students = tables.students(spark, tables_dir)
-    long = rv.revenue_by_day_currency(lessons, students).checkpoint(eager=True)
-    daily = rv.daily_report(long, rates.q).checkpoint(eager=True)
+    long = saved(rv.revenue_by_day_currency(lessons, students), "daily-sums")
+    daily = saved(rv.daily_report(long, rates.q), "daily-report")
     grains = {
         "daily": daily,
         "weekly": periods.rollup(daily, periods.WEEK),

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions import dates, money
 from feeledger.operators import periods, rates as fx, revenue as rv
 from feeledger.plans.common import resolve_as_of, to_date
+from feeledger.session import stored as saved
 from feeledger.sources import tables
 
 
@@ -76,9 +76,10 @@ def _daily(spark: SparkSession, tables_dir: str, as_of, totals: rv.Totals,
     lesson = stored if lesson is None else lesson
     as_of = resolve_as_of(as_of, stored)
     q = fx.rates_as_of(tables.rate_snapshots(spark, tables_dir), as_of).q
-    # The long aggregate is tiny (days x currencies); keep it so that the
-    # currency discovery and the pivot share one pass over the lessons.
-    long = rv.revenue_by_day_currency(lesson, students).persist(StorageLevel.MEMORY_AND_DISK)
+    # The long aggregate is tiny (days x currencies).  It is written down so that
+    # the currency discovery and the pivot share one pass over the lessons, and
+    # not cached: Spark would reuse a cached plan after the table has changed.
+    long = saved(rv.revenue_by_day_currency(lesson, students), "daily-sums")
     return rv.daily_report(long, q, totals), as_of
 
 
@@ -102,7 +103,7 @@ def daily_revenue_at_dated_rates(spark: SparkSession, tables_dir: str) -> DataFr
     """Daily report converted with the rates in force on each lesson day
     (days before the first usable snapshot use the earliest one)."""
     lesson, students = _inputs(spark, tables_dir)
-    long = rv.revenue_by_day_currency(lesson, students).persist(StorageLevel.MEMORY_AND_DISK)
+    long = saved(rv.revenue_by_day_currency(lesson, students), "daily-sums")
     codes = rv.report_currencies([r[0] for r in long.select("currency").distinct().collect()])
     wide = rv.pivot_currencies(long, codes)
     in_force = fx.rates_in_force(tables.rate_snapshots(spark, tables_dir),
@@ -184,29 +185,30 @@ def _q_of(code_col, q: dict):
     return expr
 
 
+def _equivalents(q: dict) -> list:
+    """``revenue`` in EUR and KRW, rounded once to cents."""
+    amount = F.col("revenue").cast("double")
+    qc = _q_of(F.col("currency"), q)
+    amount_eur = F.when(F.col("currency") == "EUR", amount).otherwise(money.round_cents(amount / qc))
+    amount_krw = F.when(F.col("currency") == "KRW", amount).otherwise(
+        money.round_cents(amount / qc * F.lit(float(q["KRW"]))))
+    return [amount_eur.alias("amount_eur"), amount_krw.alias("amount_krw")]
+
+
 def revenue_by_student_month(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Revenue per student, calendar month and currency, with EUR and KRW
     equivalents (NULL for currencies outside the four report currencies)."""
     lesson, students = _inputs(spark, tables_dir)
     as_of = resolve_as_of(as_of, lesson)
     q = _q_literals(spark, tables_dir, as_of)
-    priced = rv.priced_lessons(lesson, students).withColumn("month", dates.month_end("lesson_date"))
-    sums = rv.revenue_by(priced, ["student_id", "month", "currency"])
-    amount = F.col("revenue").cast("double")
-    qc = _q_of(F.col("currency"), q)
-    amount_eur = F.when(F.col("currency") == "EUR", amount).otherwise(money.round_cents(amount / qc))
-    amount_krw = F.when(F.col("currency") == "KRW", amount).otherwise(
-        money.round_cents(amount / qc * F.lit(float(q["KRW"]))))
-    return sums.select("student_id", "month", "currency", "lessons", "revenue",
-                       amount_eur.alias("amount_eur"), amount_krw.alias("amount_krw"))
+    sums = rv.revenue_by_student(lesson.withColumn("month", dates.month_end("lesson_date")), students, ["month"])
+    return sums.select("student_id", "month", "currency", "lessons", "revenue", *_equivalents(q))
 
 
 def _report_currency_sums(lesson, students, as_of, keys):
-    priced = rv.priced_lessons(lesson.where(F.col("lesson_date") <= dates.as_date(as_of)), students)
-    priced = priced.where(F.col("currency").isin(*rv.REPORT_CURRENCIES))
-    if "month" in keys:
-        priced = priced.withColumn("month", dates.month_end("lesson_date"))
-    return rv.revenue_by(priced, keys + ["currency"])
+    known = lesson.where(F.col("lesson_date") <= dates.as_date(as_of)).withColumn("month", dates.month_end("lesson_date"))
+    sums = rv.revenue_by_student(known, students.where(F.col("currency").isin(*rv.REPORT_CURRENCIES)), [k for k in keys if k != "student_id"])
+    return sums.groupBy(*keys, "currency").agg(F.sum("revenue").cast(money.SUM_TYPE).alias("revenue"), F.sum("lessons").alias("lessons"))
 
 
 def top_students_by_revenue(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
@@ -328,3 +330,31 @@ def monthly_report_history(spark: SparkSession, tables_dir: str, first_run=None,
             .select("run_date", "month",
                     F.coalesce("total_eur", F.lit(0.0)).alias("total_eur"),
                     F.coalesce("total_krw", F.lit(0.0)).alias("total_krw")))
+
+
+def revenue_by_branch_month(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Revenue per branch, month and currency over lessons up to ``as_of``.  A
+    lesson's branch is the folder of the file that it was loaded from; lessons
+    without one form a group of their own."""
+    lesson, students = _inputs(spark, tables_dir)
+    as_of = resolve_as_of(as_of, lesson)
+    q = _q_literals(spark, tables_dir, as_of)
+    origin = tables.read_table(spark, tables_dir, "lesson_source")
+    folder = F.regexp_extract("source_file", r"(?s)([^/]*)/[^/]*$", 1)
+    branch = F.when(F.col("source_file").rlike(r"(?s)/.*/"), folder)
+    known = lesson.where(F.col("lesson_date") <= dates.as_date(as_of)).join(origin.select("arrival_order", branch.alias("branch")), "arrival_order", "left")
+    sums = rv.revenue_by_student(known.withColumn("month", dates.month_end("lesson_date")), students, ["branch", "month"]).groupBy("branch", "month", "currency").agg(
+        F.sum("lessons").alias("lessons"), F.sum("revenue").cast(money.SUM_TYPE).alias("revenue"))
+    return sums.select("branch", "month", "currency", "lessons", "revenue", *_equivalents(q))
+
+
+def student_fee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged fee and currency per student.  The last save of a
+    day is that day's price; a period ends the day before the next begins."""
+    saves = tables.read_table(spark, tables_dir, "student_fee_log")
+    daily = saves.groupBy("student_id", dates.utc_date("saved_at").alias("valid_from")).agg(
+        F.max_by(F.struct("fee", "currency"), F.struct("saved_at", "save_id")).alias("price"))
+    order = Window.partitionBy("student_id").orderBy("valid_from")
+    began = daily.withColumn("before", F.lag("price").over(order)).where(
+        F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("price")))
+    return began.select("student_id", "valid_from", F.date_sub(F.lead("valid_from").over(order), 1).alias("valid_to"), "price.fee", "price.currency")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall clock, adaptive execution (runtime
 #: broadcast of small join sides, partition coalescing, skew-join splitting)
@@ -47,7 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset
-    (a local test run) is a fresh private folder created and registered.
+    (a local test run) is a fresh private folder created and registered; on a
+    cluster, where executors could not see it, an unset folder is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
@@ -57,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="feeledger-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -68,6 +71,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: later steps do not
+    compute it again, and the planner knows its size when it chooses joins."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file://"):

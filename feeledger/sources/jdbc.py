@@ -55,9 +55,3 @@ def publish_via_staging(spark: SparkSession, rows: DataFrame, url: str, target:
         raise
     finally:
         conn.close()
-
-
-def ranges_cover(df: DataFrame, column: str) -> DataFrame:
-    """Row count and distinct-key count of a read, to check no range edge
-    dropped or doubled rows."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(column).alias("keys"))

@@ -31,14 +31,16 @@ def read_sheet_exports(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     ``source_file, row_number, student_id, lesson_date, lesson_type, student_name``."""
     raw = (spark.read.schema(POSITIONAL_SCHEMA)
            .option("header", True).option("enforceSchema", True)
-           .option("multiLine", True).option("mode", "PERMISSIVE")
+           .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE")
            .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
            .csv(folder)
            .select("*", F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq")))
     root = re.escape(local_path(folder).rstrip("/"))
-    source = F.regexp_extract(F.col("_path"), rf"{root}/(.*)$", 1)
+    # Spark gives the path as a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    source = F.regexp_extract(path, rf"{root}/(.*)$", 1)
     in_file = Window.partitionBy("_path").orderBy("_block", "_seq")
     return raw.select(source.alias("source_file"), F.row_number().over(in_file).cast("int").alias("row_number"),
                       "student_id", "lesson_date", "lesson_type", "student_name")

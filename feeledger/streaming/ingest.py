@@ -30,7 +30,7 @@ ORDER = ["phase", "batch_time", "source_file", "position"]
 def _load_batch(spark: SparkSession, candidates: DataFrame, batch_id: int, table_path: str,
                 added_log: str) -> None:
     part = f"{added_log.rstrip('/')}/batch_id={batch_id}"
-    if not path_exists(spark, part):
+    if not path_exists(spark, f"{part}/_SUCCESS"):  # else the write was cut short
         stored = lesson_table.read_lessons(spark, table_path)
         ld.new_lessons(candidates, stored).write.mode("overwrite").parquet(part)
     logged = spark.read.parquet(part)
@@ -70,9 +70,10 @@ def workbook_stream(spark: SparkSession, listing: DataFrame, workbook_rows: Data
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rejected = checks.batch_violations(batch, workbook_rows).withColumn("batch_id", F.lit(batch_id))
+        rows = workbook_rows.join(batch.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+        rejected = checks.batch_violations(batch, rows).withColumn("batch_id", F.lit(batch_id))
         rejected.write.mode("overwrite").parquet(f"{rejected_log.rstrip('/')}/batch_id={batch_id}")
-        candidates = ld.workbook_candidates(batch, workbook_rows)
+        candidates = ld.workbook_candidates(batch, rows)
         _load_batch(spark, candidates, batch_id, table_path, added_log)
         batch.unpersist()
 

@@ -14,7 +14,7 @@ replace a usable one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,6 +83,5 @@ def latest_rates_stream(spark: SparkSession, payloads: DataFrame, state_path: st
 def current_rates(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest usable snapshot recorded by :func:`latest_rates_stream`."""
     state = spark.read.parquet(state_path)
-    newest = Window.orderBy(F.col("batch_id").desc())
-    return (state.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
-            .select("fetched_at", "q_usd", "q_rub", "q_krw"))
+    newest = F.max_by(F.struct("fetched_at", "q_usd", "q_rub", "q_krw"), "batch_id")
+    return state.agg(newest.alias("s")).where("s is not null").select("s.*")
