@@ -1,5 +1,5 @@
-"""Helpers shared by the corpus operators: tables kept in the shared folder,
-ragged arrays between Arrow and numpy, and counting by sorting."""
+"""Helpers shared by the corpus operators: ragged arrays between Arrow and
+numpy, and counting by sorting."""
 
 from __future__ import annotations
 
@@ -7,20 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.session import new_work_dir
+from feeledger.session import stored
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    This cuts the lineage, so a lost executor does not repeat the work, and
-    tells the planner the real size, so that it broadcasts the table only when
-    it is small.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["Numbered", "documents", "find", "gathered", "lists", "merged", "runs", "stored", "utf8"]
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -204,9 +204,10 @@ def candidate_links(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataF
         if (largest or 0) <= bucket_texts:
             return found
         level += 1
-        draw = lambda k: F.pmod(F.xxhash64("bucket", F.lit(level), F.lit(k)), F.lit(HASHES)).cast("int")
-        places = F.when(F.pmod(F.xxhash64("bucket", F.lit(level)), F.lit(4)) == 0, F.array(draw(0), draw(1))).otherwise(F.array(draw(0)))
-        split = sized.where(F.col("size") > bucket_texts).select("bucket", "text_key", "sketch", F.explode(F.array_distinct(places)).alias("place"))
+        # One value each: a group of near copies shrinks slowly, and its rows must
+        # not multiply meanwhile.  Its members meet in the other runs' buckets too.
+        place = F.pmod(F.xxhash64("bucket", F.lit(level)), F.lit(HASHES)).cast("int").alias("place")
+        split = sized.where(F.col("size") > bucket_texts).select("bucket", "text_key", "sketch", place)
         open_rows = stored(split.select(F.xxhash64("bucket", "place", F.expr("substring(sketch, place + 1, 1)")).alias("bucket"), "text_key", "sketch"), "bucket-split")
 
 

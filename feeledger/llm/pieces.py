@@ -202,15 +202,21 @@ def search(vocab: Vocabulary, word: str, n: int) -> list[tuple[float, tuple[int,
             into.append((end - 1, vocab.unknown_score, tuple(vocab.fallback(chars[end - 1]))))
         edges.append(into)
         best.append(max(best[start] + score for start, score, _ in into))
-    found, order, open_paths = [], 0, [(-best[-1], 0, len(text), 0.0, ())]
+    # Of equal scores the path nearest to the start goes first: the repetitive
+    # text of a long word has countless segmentations with the same score.
+    found, order, open_paths = [], 0, [(-best[-1], len(text), 0, 0.0, None)]
     while open_paths and len(found) < n:
-        total, _, node, done, ids = heapq.heappop(open_paths)
+        _, node, _, done, path = heapq.heappop(open_paths)
         if not node:
-            found.append((-total, ids))
+            ids = []
+            while path:
+                piece, path = path
+                ids += piece
+            found.append((done, tuple(ids)))
             continue
         for start, score, piece in edges[node]:
             order += 1
-            heapq.heappush(open_paths, (-(done + score + best[start]), order, start, done + score, piece + ids))
+            heapq.heappush(open_paths, (-round(done + score + best[start], 7), start, order, done + score, (piece, path)))
     return found
 
 
