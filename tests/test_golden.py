@@ -129,11 +129,10 @@ def test_rates_from_a_snapshot_table(spark):
 
 
 def test_rates_fall_back_past_many_failed_fetches(spark):
-    # Made-up payloads: one usable snapshot followed by more failed fetches
-    # than the quick check looks at.
+    # Made-up payloads: one usable snapshot followed by many failed fetches.
     good = {"success": True, "rates": {"USD": 1.25, "RUB": 100, "KRW": 1500}}
     rows = [(dt.datetime(2024, 12, 1, 22, 0), json.dumps(good))]
-    rows += [(dt.datetime(2024, 12, 2 + i, 22, 0), json.dumps({"success": False})) for i in range(fx.NEWEST_FIRST + 3)]
+    rows += [(dt.datetime(2024, 12, 2 + i, 22, 0), json.dumps({"success": False})) for i in range(19)]
     snaps = spark.createDataFrame(rows, "fetched_at timestamp, payload string")
     rates = fx.rates_as_of(snaps, AS_OF + dt.timedelta(days=30))
     assert rates.q == Q and rates.fetched_at == dt.datetime(2024, 12, 1, 22, 0)
@@ -145,3 +144,12 @@ def test_rates_tie_goes_to_greater_payload(spark):
     at = dt.datetime(2024, 12, 15, 22, 0)
     snaps = spark.createDataFrame([(at, a), (at, b)], "fetched_at timestamp, payload string")
     assert fx.rates_as_of(snaps, AS_OF).q_usd == 2.0
+
+
+def test_text_behind_a_payload_is_rejected(spark):
+    # Made-up payloads: a good object followed by other text is not JSON.
+    good = json.dumps({"success": True, "rates": {"USD": 1.0, "RUB": 1.0, "KRW": 1.0}})
+    at = dt.datetime(2024, 12, 15, 22, 0)
+    texts = [good, good + " x", good + "]", good + "," + good, good + "}"]
+    checked = fx.check_snapshots(spark.createDataFrame([(at, t) for t in texts], "fetched_at timestamp, payload string"))
+    assert {r.payload for r in checked.where("valid").collect()} == {good}
