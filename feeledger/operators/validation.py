@@ -19,6 +19,7 @@ BAD_ID = "bad_id"
 BAD_DATE = "bad_date"
 MISSING_COLUMNS = "missing_columns"
 NULL_STUDENT_ID = "null_student_id"
+UNREADABLE = "unreadable"
 
 
 # --- sheet exports ----------------------------------------------------------

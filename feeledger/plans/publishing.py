@@ -8,12 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.operators import loading as ld, periods, rates as fx, revenue as rv
+from feeledger.operators import loading as ld, periods, rates as fx, revenue as rv, validation as checks
 from feeledger.plans import reports
 from feeledger.plans.common import resolve_as_of
 from feeledger.session import new_work_dir, stored as saved
 from feeledger.sinks import csv_reports, lesson_table
-from feeledger.sources import tables
+from feeledger.sources import tables, workbooks
 
 SHEET_ORDER = ["phase", "batch_time", "source_file", "position"]
 
@@ -36,6 +36,24 @@ def weekly_revenue_from_saved_daily(spark: SparkSession, tables_dir: str, out_di
     return periods.rollup(saved, periods.WEEK)
 
 
+def save_reports_in_date_order(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               as_of=None) -> DataFrame:
+    """Save the daily, weekly and monthly reports as headed CSV folders under
+    ``out_dir``, replacing earlier ones, and return their lines as they stand
+    in the files: ``report, line, lesson_date, total_eur, total_krw``."""
+    out_dir = (out_dir or new_work_dir(spark, "saved-reports")).rstrip("/")
+    as_of = resolve_as_of(as_of, tables.lesson(spark, tables_dir))
+    daily = saved(reports.daily_revenue(spark, tables_dir, as_of=as_of), "daily-report")
+    grains = {"daily": daily, "weekly": periods.rollup(daily, periods.WEEK),
+              "monthly": periods.rollup(daily, periods.MONTH, as_of=as_of)}
+    lines = []
+    for grain, report in grains.items():
+        csv_reports.write_report_csv(report, f"{out_dir}/{grain}")
+        lines.append(csv_reports.read_report_lines(spark, f"{out_dir}/{grain}", csv_reports.report_schema(report)).select(
+            F.lit(grain).alias("report"), "line", "lesson_date", "total_eur", "total_krw"))
+    return lines[0].unionByName(lines[1]).unionByName(lines[2])
+
+
 def load_sheet_exports(spark: SparkSession, sheet_rows: DataFrame, table_path: str,
                        loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load sheet exports into the lesson table at ``table_path``: exports
@@ -61,6 +79,25 @@ def load_workbooks(spark: SparkSession, listing: DataFrame, rows: DataFrame, tab
     return added.select(*ld.LESSON_COLUMNS, "source_file", F.col("position").alias("sheet_row"))
 
 
+def load_workbook_folder(spark: SparkSession, folder: str, table_path: str,
+                         loaded_at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load every workbook file under ``folder``, oldest first, into the lesson
+    table at ``table_path``.
+
+    Returns the added rows, and the failed checks of the rejected files
+    (``path, check, rows``; ``rows`` is NULL for a file that cannot be read).
+    A rejected file does not stop the others; loading a folder again adds nothing.
+    """
+    decoded = saved(workbooks.decode_folder(spark, folder), "decoded-workbooks")
+    files = decoded.where(F.col("sheet_row").isNull()).withColumnRenamed("source_file", "path")
+    rows = workbooks.named_cells(decoded.where(F.col("sheet_row").isNotNull()))
+    readable = files.where(F.col("decode_error").isNull())
+    unreadable = files.where(F.col("decode_error").isNotNull()).select(
+        "path", F.lit(checks.UNREADABLE).alias("check"), F.lit(None).cast("bigint").alias("rows"))
+    added = load_workbooks(spark, readable, rows, table_path, newest_only=False, loaded_at=loaded_at)
+    return added, checks.batch_violations(readable, rows).unionByName(unreadable)
+
+
 def append_batch(spark: SparkSession, batch_rows: DataFrame, table_path: str,
                  loaded_at: dt.datetime | None = None) -> int:
     """Insert-if-absent of one sheet export: rows failing conversion are
