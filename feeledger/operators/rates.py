@@ -51,14 +51,16 @@ def _newest(cols: list[str]) -> Column:
 
 
 def snapshot_as_of(snapshots: DataFrame, as_of) -> DataFrame:
-    """The newest usable snapshot fetched before ``as_of`` plus one day (UTC).
+    """The newest usable snapshot fetched before ``as_of`` plus one day (UTC),
+    or of all if ``as_of`` is None.
 
     Always exactly one row (a global aggregate); ``fetched_at`` is NULL when
     no snapshot qualifies.
     """
     cols = ["fetched_at", "payload", "q_usd", "q_rub", "q_krw"]
-    eligible = valid_snapshots(snapshots).where(
-        dates.fetched_before_end_of(F.col("fetched_at"), dates.as_date(as_of)))
+    fetched = F.col("fetched_at")
+    in_time = fetched.isNotNull() if as_of is None else dates.fetched_before_end_of(fetched, dates.as_date(as_of))
+    eligible = valid_snapshots(snapshots).where(in_time)
     return eligible.agg(_newest(cols).alias("s")).select("s.*")
 
 

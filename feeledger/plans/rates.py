@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.operators import rates as fx
-from feeledger.plans.common import resolve_as_of
 from feeledger.sources import tables
 
 
@@ -20,17 +19,15 @@ def rates_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_rates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """The snapshot in force on ``as_of`` with its derived conversion
-    factors; fails when no usable snapshot exists."""
-    as_of = resolve_as_of(as_of, tables.lesson(spark, tables_dir))
+    """The snapshot in force on ``as_of`` (the newest one by default) with its
+    derived conversion factors; fails when no usable snapshot exists."""
     snapshot = fx.snapshot_as_of(tables.rate_snapshots(spark, tables_dir), as_of)
     return fx.conversion_factors(snapshot)
 
 
 def cross_rates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Conversion factors between every ordered pair of currencies of the
-    snapshot in force on ``as_of``."""
-    as_of = resolve_as_of(as_of, tables.lesson(spark, tables_dir))
+    snapshot in force on ``as_of`` (the newest one by default)."""
     return fx.cross_rates(fx.snapshot_as_of(tables.rate_snapshots(spark, tables_dir), as_of))
 
 

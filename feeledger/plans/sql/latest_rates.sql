@@ -1,10 +1,5 @@
--- The snapshot in force on as_of with its derived conversion factors.
+-- The newest usable snapshot (ties: greater payload text) with its derived conversion factors.
 WITH
--- as_of: the UTC day of the newest stored lesson; rates: the newest usable
--- snapshot fetched before as_of plus one day (ties: greater payload text).
-params AS (
-  SELECT CAST(max(timezone('UTC', loaded_at)) AS DATE) AS as_of FROM lesson
-),
 parsed AS (
   SELECT fetched_at, payload,
          CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j
@@ -26,12 +21,11 @@ usable_positive AS (
   SELECT * FROM usable WHERE q_usd > 0 AND q_rub > 0 AND q_krw > 0
 ),
 chosen AS (
-  SELECT u.* FROM usable_positive u, params p
-  WHERE timezone('UTC', u.fetched_at) < CAST(p.as_of + INTERVAL 1 DAY AS TIMESTAMP)
-  ORDER BY u.fetched_at DESC, u.payload DESC
+  SELECT * FROM usable_positive
+  WHERE fetched_at IS NOT NULL
+  ORDER BY fetched_at DESC, payload DESC
   LIMIT 1
-),
-done AS (SELECT 1)
+)
 SELECT timezone('UTC', fetched_at) AS fetched_at, q_usd, q_rub, q_krw,
        1.0 / q_usd AS usd_to_eur, 1.0 / q_rub AS rub_to_eur,
        (1.0 / q_usd) * q_krw AS usd_to_krw, (1.0 / q_rub) * q_krw AS rub_to_krw, q_krw AS eur_to_krw

@@ -22,6 +22,8 @@ from feeledger.functions import money
 from feeledger.operators import rates as fx, revenue as rv
 from feeledger.streaming.paths import path_exists
 
+STATE_SCHEMA = "fetched_at timestamp, payload string, q_usd double, q_rub double, q_krw double, batch_id bigint"
+
 
 def daily_revenue_stream(spark: SparkSession, lessons: DataFrame, students: DataFrame, changes_log: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -67,7 +69,8 @@ def latest_rates_stream(spark: SparkSession, payloads: DataFrame, state_path: st
          .write.mode("overwrite").parquet(f"{rejected_log.rstrip('/')}/batch_id={batch_id}"))
         usable = fx.valid_snapshots(checked.where(F.col("valid")).select("fetched_at", "payload"))
         if path_exists(spark, state_root):
-            previous = spark.read.parquet(state_root).where(F.col("batch_id") < batch_id)
+            # The schema is given: after a crash the folder may hold no whole file yet.
+            previous = spark.read.schema(STATE_SCHEMA).parquet(state_root).where(F.col("batch_id") < batch_id)
             usable = usable.unionByName(previous.drop("batch_id"))
         best = usable.agg(F.max_by(F.struct("fetched_at", "payload", "q_usd", "q_rub", "q_krw"),
                                    F.struct("fetched_at", "payload")).alias("s")).select("s.*")
@@ -82,6 +85,6 @@ def latest_rates_stream(spark: SparkSession, payloads: DataFrame, state_path: st
 
 def current_rates(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest usable snapshot recorded by :func:`latest_rates_stream`."""
-    state = spark.read.parquet(state_path)
+    state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
     newest = F.max_by(F.struct("fetched_at", "q_usd", "q_rub", "q_krw"), "batch_id")
     return state.agg(newest.alias("s")).where("s is not null").select("s.*")

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from feeledger.plans import loading, publishing, quality, reports
+from feeledger.plans import loading, publishing, quality, rates, reports
 from feeledger.sinks import lesson_table
 
 D = dt.date
@@ -115,3 +115,26 @@ def test_saved_reports_run_in_date_order(spark, small, tmp_path):
     text = next((tmp_path / "daily").glob("*.csv")).read_text().splitlines()
     assert text[0].startswith("lesson_date") and [line[:10] for line in text[1:]] == ["2024-01-30", "2024-01-31", "2024-02-01"]
     assert rows(saved.where(F.col("report") == "weekly"), "line", "lesson_date") == [(1, D(2024, 2, 4))]
+
+
+def test_nightly_run_loads_then_reports(spark, small, tmp_path):
+    folder = tmp_path / "tables"
+    shutil.copytree(small, folder, ignore=lambda _, names: [n for n in names if n == "drop_files.parquet"])
+    schema, files = TABLES["drop_files"]
+    spark.createDataFrame(files[:1], schema).write.parquet(str(folder / "drop_files.parquet"))  # the accepted workbook
+    table = str(tmp_path / "lesson")
+    lesson_table.copy_table(spark, lesson_table.read_lessons(spark, str(folder / "lesson.parquet")), table)
+    for _ in range(2):  # a second run loads nothing and reports the same
+        got = rows(publishing.nightly_run(spark, str(folder), table, str(tmp_path / "reports")), "grain", "lesson_date", "usd", "eur", "total_eur", "total_krw")
+        assert got == [
+            ("daily", D(2024, 1, 30), 10, None, 2.5, 5000.0), ("daily", D(2024, 1, 31), None, 30, 30.0, 60000.0),
+            ("daily", D(2024, 2, 1), 10, 30, 32.5, 65000.0),
+            ("monthly", D(2024, 1, 31), 10, 30, 32.5, 65000.0), ("monthly", D(2024, 2, 29), 10, 30, 32.5, 65000.0),
+            ("weekly", D(2024, 2, 4), 20, 60, 65.0, 130000.0)]
+        assert lesson_table.read_lessons(spark, table).count() == 6
+
+
+def test_latest_rates_need_only_the_snapshots(spark, small, tmp_path):
+    shutil.copytree(f"{small}/rate_snapshots.parquet", tmp_path / "rate_snapshots.parquet")
+    assert rows(rates.latest_rates(spark, str(tmp_path)), "q_usd", "usd_to_krw") == [(4.0, 500.0)]
+    assert rows(rates.latest_rates(spark, str(tmp_path), as_of="2024-01-31"), "q_usd", "usd_to_krw") == [(2.0, 500.0)]
