@@ -4,7 +4,9 @@ isolation forest that finds documents whose counts are unlike the rest.
 An isolation forest cuts the space of rule statistics at random; rows that end
 up alone after few cuts are unusual.  The forest is fitted on a bounded random
 sample (:data:`TREES` trees of :data:`TREE_ROWS` rows), as the method asks; the
-score above which a document is rejected is set from all labelled documents.
+score above which a document is rejected is the one with the fewest wrong verdicts
+on all labelled documents, good and bad.  :func:`held_out_shares` tells how well
+that works on labels that were not used.
 
 Words are runs of characters other than ASCII white space.  A null or empty
 text has no words and fails the limits.  Every row is judged by its own text,
@@ -14,6 +16,7 @@ so repeated rows and null ids get the same verdict as any other.
 from __future__ import annotations
 
 from collections import Counter
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +29,6 @@ from feeledger.llm.common import documents as read_documents, stored, utf8
 
 TREES = 100
 TREE_ROWS = 256
-#: A labelled good document may be rejected by the forest at most this often.
-GOOD_LOSS = 0.002
 #: Scores are compared in steps of 1 / SCORE_STEPS.
 SCORE_STEPS = 2000
 
@@ -36,9 +37,10 @@ MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
+SYMBOL_BYTES = SYMBOLS.encode()
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_separators", "n_symbol_words", "n_doubled"]
 COUNTS_TYPE = StructType([StructField(name, LongType()) for name in COUNTS])
 
 
@@ -66,6 +68,12 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return total
 
 
+def symbol_words(words: list[bytes]) -> tuple[int, int]:
+    """Words of symbols alone, as between the entries of a menu, and all words
+    that begin or end with a symbol."""
+    return sum(not word.strip(SYMBOL_BYTES) for word in words), sum(word.strip(SYMBOL_BYTES) != word for word in words)
+
+
 def count_rules(text: str | None) -> tuple[int, ...]:
     """The values of :data:`COUNTS` for one text."""
     text = text or ""
@@ -77,17 +85,19 @@ def count_rules(text: str | None) -> tuple[int, ...]:
             n_lines += 1
             n_dup += line in seen
             seen.add(line)
-    return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), n_dup,
-            repeated_words(words), n_lines, len(raw) - len(raw.translate(None, UPPER)), text.count("!") + text.count("?"))
+    n_symbols = sum(map(text.count, SYMBOLS))
+    return (len(words), len(text) - sum(map(text.count, SPACES)), n_symbols, n_dup,
+            repeated_words(words), n_lines, len(raw) - len(raw.translate(None, UPPER)), text.count("!") + text.count("?"),
+            *(symbol_words(words) if n_symbols else (0, 0)), sum(map(eq, words, words[1:])))
 
 
 def features(counts: pd.DataFrame) -> np.ndarray:
     """Shares that do not depend on a text's length, one row per document."""
     c = counts[COUNTS].to_numpy(np.float64)
-    words, chars, symbols, dup_lines, repeats, lines, upper, marks = c.T
+    words, chars, symbols, dup_lines, repeats, lines, upper, marks, separators, symbol_words, doubled = c.T
     of = lambda part, whole: part / np.maximum(whole, 1)
     return np.column_stack([of(chars, words), of(symbols, chars), of(dup_lines, lines), of(repeats, words),
-                            of(upper, chars), of(marks, words)])
+                            of(upper, chars), of(marks, words), of(separators, words), of(symbol_words, words), of(doubled, words)])
 
 
 def usual_path(n: np.ndarray | float) -> np.ndarray:
@@ -156,35 +166,62 @@ def scorer(forest: Forest):
     return score
 
 
-def fit(counts: DataFrame, sample_rows: int = TREES * TREE_ROWS) -> Forest:
-    """A forest over about ``sample_rows`` random rows of the counts table."""
+def fit(counts: DataFrame, labels: DataFrame, sample_rows: int = TREES * TREE_ROWS) -> Forest:
+    """A forest over about ``sample_rows`` random rows of the counts table.
+    Documents labelled bad are left out, or many of one kind would look usual."""
     total = counts.count()
     share = min(1.0, sample_rows / max(total, 1))
     rows = counts.where(F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1_000_003)) < share * 1_000_003)
-    return grow(features(rows.select(*COUNTS).toPandas()))
+    usual = rows.join(labels.where("quality = 0").select("doc_id"), "doc_id", "left_anti")
+    return grow(features(usual.select(*COUNTS).toPandas()))
+
+
+def label_steps(scored: DataFrame, labels: DataFrame) -> pd.DataFrame:
+    """How many labelled good and bad documents that pass the fixed limits have
+    each score, in steps, from the lowest."""
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
+    return scored.where(~F.col("base_failed")).join(known, "doc_id").groupBy(F.ceil(F.col("score") * SCORE_STEPS).alias("step")).agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).toPandas().sort_values("step")
 
 
-def calibrate(scored: DataFrame, labels: DataFrame, good_loss: float = GOOD_LOSS) -> float:
-    """The lowest score whose excess rejects at most ``good_loss`` of the
-    labelled good documents that pass the fixed limits; infinite without any."""
-    steps = (scored.where(~F.col("base_failed")).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
-             .groupBy(F.ceil(F.col("score") * SCORE_STEPS).alias("step")).count().toPandas().sort_values("step"))
-    if steps.empty:
+def calibrate(scored: DataFrame, labels: DataFrame) -> float:
+    """The score whose excess rejects documents with the fewest wrong verdicts:
+    good ones rejected and bad ones kept.  Infinite without good labels."""
+    steps = label_steps(scored, labels)
+    if not steps["good"].sum():
         return float("inf")
-    above = steps["count"].sum() - steps["count"].cumsum()
-    return float(steps["step"][above <= good_loss * steps["count"].sum()].iloc[0]) / SCORE_STEPS
+    wrong = steps["good"].sum() - steps["good"].cumsum() + steps["bad"].cumsum()
+    return float(steps["step"][wrong == wrong.min()].iloc[-1]) / SCORE_STEPS
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Forest, float]:
-    """The counts of every document with their scores, the forest, and the
-    score above which a document is rejected."""
-    counts = stored(with_counts(docs), "rule-counts")
-    forest = fit(counts)
+def learn_from(counts: DataFrame, labels: DataFrame) -> tuple[DataFrame, Forest, float]:
+    """The counts with their scores, the forest, and the score above which a
+    document is rejected."""
+    forest = fit(counts, labels)
     scored = counts.withColumns({"score": scorer(forest)(F.struct(*COUNTS)),
                                  "base_failed": base_failed(F.col("n_words"), F.col("n_repeat_words"))})
     return scored, forest, calibrate(scored, labels)
 
 
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Forest, float]:
+    """The same for the counts of every document."""
+    return learn_from(stored(with_counts(docs), "rule-counts"), labels)
+
+
+def held_out_shares(docs: DataFrame, labels: DataFrame, parts: int = 5) -> tuple[float, float]:
+    """The share of bad documents that the forest rejects and of good ones that
+    it loses, among those that pass the fixed limits.  Each part of the labels is
+    judged by a forest and a limit learned from the other parts."""
+    counts, part, found = stored(with_counts(docs), "rule-counts"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)), []
+    for k in range(parts):
+        scored, _, limit = learn_from(counts, labels.where(part != k))
+        steps = label_steps(scored, labels.where(part == k))
+        over = steps["step"] > limit * SCORE_STEPS
+        found.append([steps["bad"][over].sum(), steps["bad"].sum(), steps["good"][over].sum(), steps["good"].sum()])
+    caught, bad, lost, good = np.sum(found, axis=0)
+    return float(caught / max(bad, 1)), float(lost / max(good, 1))
+
+
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: its counts, score and whether it is kept."""
     scored, _, limit = learn(docs, labels)

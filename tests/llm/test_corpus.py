@@ -105,6 +105,20 @@ def test_rule_counts():
     assert quality_rules.anomaly(forest, np.full((1, 6), 9.0))[0] > quality_rules.anomaly(forest, rows).mean() + 0.2
 
 
+def test_menus_are_rejected(spark):
+    def menu(seed):
+        return " | ".join(prose(seed, 60).split())
+
+    good = {k: prose(k, 60 + k % 90) for k in range(600)}
+    bad = {1000 + k: menu(1000 + k) for k in range(60)}
+    docs = spark.createDataFrame([*good.items(), *bad.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 1000)) for k in [*range(0, 600, 2), *range(1000, 1060, 2)]], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.judge(docs, labels).where("kept").collect()}
+    assert not kept & set(bad) and len(kept) >= 0.98 * len(good)
+    caught, lost = quality_rules.held_out_shares(docs, labels)
+    assert caught >= 0.9 and lost <= 0.05
+
+
 def test_changed_questions_are_found(spark):
     question = "If Tom buys 12 apples for 3 dollars and then Tom gives 5 apples to a friend, how many apples are left over at the end?"
     other = question.replace("Tom", "Ann").replace("12", "40").replace("3", "7").replace("5 ", "9 ")
