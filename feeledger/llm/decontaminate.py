@@ -156,8 +156,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     groups = found.groupBy("doc_id", "text_key", "item_id", "item_key", (F.col("place") - F.col("item_place")).alias("start")).agg(
         F.count_distinct("item_place").alias("windows"), F.first("item_windows").alias("item_windows"), pairs.alias("pairs"))
-    values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[side])))
-    consistent = (values("item_slots") == F.size("pairs")) & (values("slots") == F.size("pairs"))
+    consistent = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item_slots"]))) == F.size("pairs")
     leaks = groups.where(consistent & (F.col("windows") >= min_coverage * F.col("item_windows")))
     return leaks.groupBy("doc_id", "text_key", "item_id").agg(
         F.max(F.col("windows") / F.col("item_windows")).alias("coverage"), F.min("start").alias("first_word"),

@@ -130,6 +130,17 @@ def test_changed_questions_are_found(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def leaked(spark, item: str, *texts: str) -> set[int]:
+    """Which of the texts hold the item, by their place."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_two_values_may_become_one(spark):
+    item = "we put 3 apples and 5 pears into the basket and then carried it all the way home"
+    assert leaked(spark, item, item.replace("3", "4").replace("5", "4"), prose(1, 40)) == {0}
+
+
 def test_pieces_round_trip_and_best_scores(odd, none):
     model = tokens.read_file(pieces.MODEL_FILE)
     rows = pieces.encode_texts(odd, model).collect()
