@@ -2,23 +2,24 @@
 where a question was given other numbers, names or units.
 
 Both sides are turned into templates: numbers, names (capitalised words within a
-sentence) and units after a number become placeholders.  Windows of
-:data:`WINDOW` template words are hashed and joined.  Windows of one item that
-match at the same offset must cover enough of the item, and the values behind
-the placeholders must change consistently: what was one value stays one value.
+sentence) and units after a number become placeholders, and neighbouring ones
+become one, so that 'New York' can stand for 'Paris'.  Windows of :data:`WINDOW` template words are hashed and joined.  The
+windows of one item that match at about the same offset must cover enough of the
+item, and one value behind the placeholders must stay one value.
 
 The document side first drops windows that no item can have, by a bitmap of
 fixed size; the join then compares the full hashes.
 
-Items or documents with fewer words than a window are compared whole.  Windows
-with fewer than :data:`MIN_LITERAL` ordinary words say too little and are left
-out.  Null and empty texts match nothing.  Repeated rows are reported each.
+Windows with fewer than :data:`MIN_LITERAL` ordinary words say too little and are
+left out.  Null and empty texts match nothing.  Repeated rows
+are reported each.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,34 @@ LITERAL, NUMERIC, NAME_LIKE, UNIT_LIKE = range(4)
 PLACEHOLDERS = np.array([0, 11, 12, 13], np.uint64)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-HITS = "doc_id long, text_key long, place int, window long, slots array<long>"
+#: Which words are placeholders: names within sentences, also those that open one, none.
+INNER_NAMES, ALL_NAMES, EXACT = range(3)
+TEMPLATE_FORMS = (INNER_NAMES,)
+
+HITS = "doc_id long, text_key long, form int, size int, place int, word int, window long, slots array<array<long>>"
+LEAKS = "doc_id long, text_key long, item_id long, coverage double, first_word int, values_changed boolean"
+
+
+class Words(NamedTuple):
+    """The words of several texts, one after another."""
+
+    surface: np.ndarray
+    kind: np.ndarray
+    opening: np.ndarray
+    text: np.ndarray
+    starts: np.ndarray
+
+
+class Units(NamedTuple):
+    """Template words: each is one word or a run of placeholders."""
+
+    codes: np.ndarray
+    slot: np.ndarray
+    first: np.ndarray
+    width: np.ndarray
+    text: np.ndarray
+    place: np.ndarray
+    count: np.ndarray
 
 
 def describe(word: str) -> tuple[int, int, bool]:
@@ -69,10 +97,7 @@ class Templates:
         self.numbers = Numbered()
         self.hashes, self.kinds, self.ends = np.zeros(0, np.uint64), np.zeros(0, np.int8), np.zeros(0, bool)
 
-    def windows(self, texts: list[str | None], window: int) -> tuple[np.ndarray, ...]:
-        """For each window of each text: the text's number, the word it starts
-        at, its hash; then the flat surface hashes, placeholder marks and each
-        window's first word in them, and the length of each window."""
+    def words(self, texts: list[str | None]) -> Words:
         if len(self.numbers) > 500_000:
             self.forget()
         parts = [np.fromiter(map(self.numbers.__getitem__, (text or "").split()), np.int32) for text in texts]
@@ -83,42 +108,78 @@ class Templates:
             self.kinds = np.concatenate((self.kinds, np.array(kinds, np.int8)))
             self.ends = np.concatenate((self.ends, np.array(ends, bool)))
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        words = np.concatenate([*parts, np.zeros(window, np.int32)])
+        words = np.concatenate([np.zeros(0, np.int32), *parts])
         starts = np.cumsum(lengths) - lengths
-        surface, kind, ends = (table[words] if len(table) else np.zeros(len(words), table.dtype) for table in (self.hashes, self.kinds, self.ends))
-        opening = np.concatenate(([True], ends[:-1]))
+        opening = np.concatenate(([True], self.ends[words]))[:len(words)]
         opening[starts[lengths > 0]] = True
-        numeric = np.concatenate(([False], kind[:-1] == NUMERIC))
-        slot = (kind == NUMERIC) | (kind == NAME_LIKE) & ~opening | (kind == UNIT_LIKE) & numeric
-        codes = np.where(slot, PLACEHOLDERS[kind], surface)
-        size = np.minimum(lengths, window)
-        count = np.where(lengths > 0, lengths - size + 1, 0)
-        text = np.repeat(np.arange(len(texts)), count)
-        first = gathered(starts, count)
-        value, literal = np.zeros(len(first), np.uint64), np.zeros(len(first), np.int64)
-        for k in range(window):
-            inside = k < size[text]
-            value = np.where(inside, (value + codes[first + k]) * MULTIPLIER ^ (value >> np.uint64(29)), value)
-            literal += inside & ~slot[first + k]
-        good = literal >= MIN_LITERAL
-        return text[good], (first - starts[text])[good], value[good], surface, slot, first[good], size[text][good]
-
-
-def window_rows(batch: pa.RecordBatch, texts: tuple, chosen: np.ndarray) -> pa.RecordBatch:
+        return Words(self.hashes[words], self.kinds[words], opening, np.repeat(np.arange(len(parts)), lengths), starts)
+
+
+def template(words: Words, form: int) -> Units:
+    surface, kind, opening, text, starts = words
+    before = lambda marks: np.concatenate(([False], marks))[:len(marks)]
+    slot = np.zeros(len(surface), bool)
+    if form != EXACT:
+        name = kind == NAME_LIKE
+        slot = (kind == NUMERIC) | (name if form == ALL_NAMES else name & ~opening) | (kind == UNIT_LIKE) & before(kind == NUMERIC)
+    first = np.flatnonzero(~(slot & before(slot) & ~opening))
+    text = text[first]
+    count = np.bincount(text, minlength=len(starts))
+    return Units(np.where(slot[first], PLACEHOLDERS[kind[first]], surface[first]), slot[first], first, np.diff(np.append(first, len(surface))), text,
+                 np.arange(len(first)) - (np.cumsum(count) - count)[text], count)
+
+
+def windows(units: Units, form: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first unit of each window of ``size`` units that says enough, and its hash."""
+    total = len(units.codes)
+    codes, value = np.concatenate((units.codes, np.zeros(size, np.uint64))), np.full(total, 64 * form + size, np.uint64)
+    for k in range(size):
+        value = (value + codes[k:k + total]) * MULTIPLIER ^ (value >> np.uint64(29))
+    literal = np.concatenate(([0], np.cumsum(~units.slot), np.full(size, np.count_nonzero(~units.slot))))
+    said = literal[size:size + total] - literal[:total]
+    at = np.flatnonzero((units.place + size <= units.count[units.text]) & ((said >= MIN_LITERAL) | (form == EXACT)))
+    return at, value[at]
+
+
+def window_rows(batch: pa.RecordBatch, words: Words, units: Units, form: int, size: int, at: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
     """The chosen windows with the values behind their placeholders."""
-    text, place, value, surface, slot, first, size = texts
-    text, place, value, first, size = (x[chosen] for x in (text, place, value, first, size))
-    words = gathered(first, size)
-    marked = slot[words]
-    filled = np.bincount(np.repeat(np.arange(len(first)), size)[marked], minlength=len(first))
+    text, inside = units.text[at], gathered(at, np.full(len(at), size))
+    marked = units.slot[inside]
+    filled = np.bincount(np.repeat(np.arange(len(at)), size)[marked], minlength=len(at))
+    slots, width = units.first[inside[marked]], units.width[inside[marked]]
+    values = lists(width, words.surface[gathered(slots, width)].view(np.int64), pa.int64())
+    every = lambda number: pa.array(np.full(len(at), number, np.int32))
     return pa.RecordBatch.from_arrays([
-        batch["doc_id"].take(pa.array(text)), batch["text_key"].take(pa.array(text)), pa.array(place.astype(np.int32)),
-        pa.array(value.view(np.int64)), lists(filled, surface[words][marked].view(np.int64), pa.int64())], ["doc_id", "text_key", "place", "window", "slots"])
-
-
-def template_windows(docs: DataFrame, window: int, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Hashed template windows of ``docs`` (doc_id, text_key, text); with a
-    bitmap, only those whose bit is set."""
+        batch["doc_id"].take(pa.array(text)), batch["text_key"].take(pa.array(text)), every(form), every(size), pa.array(units.place[at].astype(np.int32)),
+        pa.array((units.first[at] - words.starts[text]).astype(np.int32)), pa.array(value.view(np.int64)),
+        pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(filled))).astype(np.int32)), values)],
+        ["doc_id", "text_key", "form", "size", "place", "word", "window", "slots"])
+
+
+def item_windows(items: DataFrame, window: int) -> DataFrame:
+    """Hashed windows of benchmark items (doc_id, text_key, text)."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = Templates()
+        for part in batches:
+            words = templates.words(part["text"].to_pylist())
+            told = np.zeros(len(part), bool)
+            for form in TEMPLATE_FORMS:
+                units = template(words, form)
+                sizes = np.minimum(units.count, window)
+                for size in np.unique(sizes[sizes > 0]).tolist():
+                    at, value = windows(units, form, size)
+                    own = (sizes[units.text[at]] == size) & ~(told[units.text[at]] & (form == EXACT))
+                    at, value = at[own], value[own]
+                    told[units.text[at]] = True
+                    yield window_rows(part, words, units, form, size, at, value)
+
+    return items.mapInArrow(hashed, HITS)
+
+
+def document_windows(docs: DataFrame, kinds: list[tuple[int, int]], bitmap: np.ndarray) -> DataFrame:
+    """Hashed windows of ``docs`` (doc_id, text_key, text) in the given forms and
+    sizes whose bit is set."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +187,14 @@ def template_windows(docs: DataFrame, window: int, bitmap: np.ndarray | None = N
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.slice(start, 512)
-                found = templates.windows(part["text"].to_pylist(), window)
-                keys = found[2] % np.uint64(BITMAP_BITS)
-                chosen = np.arange(len(keys)) if bits is None else np.flatnonzero(bits[keys >> np.uint64(3)] >> (keys & np.uint64(7)).astype(np.uint8) & 1)
-                yield window_rows(part, found, chosen)
+                words = templates.words(part["text"].to_pylist())
+                for form in sorted({form for form, _ in kinds}):
+                    units = template(words, form)
+                    for size in (size for other, size in kinds if other == form):
+                        at, value = windows(units, form, size)
+                        keys = value % np.uint64(BITMAP_BITS)
+                        set_bits = np.flatnonzero(bits[keys >> np.uint64(3)] >> (keys & np.uint64(7)).astype(np.uint8) & 1)
+                        yield window_rows(part, words, units, form, size, at[set_bits], value[set_bits])
 
     return docs.mapInArrow(hits, HITS)
 
@@ -144,23 +209,70 @@ def item_bitmap(windows: DataFrame) -> np.ndarray:
     return lanes.view(np.uint8)
 
 
+def joined_values(known: dict, windows: Iterable[dict]) -> dict | None:
+    """The document's value for each value of the item, or None if one has two.
+    Runs of equally many words are compared word by word."""
+    values = dict(known)
+    for window in windows:
+        for old, new in zip(window["item_slots"], window["slots"]):
+            for a, b in zip(old, new) if len(old) == len(new) else [(tuple(old), tuple(new))]:
+                if values.setdefault(a, b) != b:
+                    return None
+    return values
+
+
+def best_match(found: list[dict], needed: float, reach: int) -> tuple[int, int, bool] | None:
+    """The most windows of an item that match at one offset or up to ``reach``
+    beside it, the word where the item starts, and whether values were changed."""
+    offsets, best = {}, None
+    for window in found:
+        offsets.setdefault(window["place"] - window["item_place"], {})[window["item_place"]] = window
+    for start in sorted(offsets):
+        near = [at for step in range(reach + 1) for at in dict.fromkeys((start - step, start + step)) if at in offsets]
+        if sum(len(offsets[at]) for at in near) < needed:
+            continue
+        values, covered = joined_values({}, offsets[start].values()), dict(offsets[start])
+        if values is None:
+            continue
+        for at in near[1:]:
+            new = {place: window for place, window in offsets[at].items() if place not in covered}
+            if (more := joined_values(values, new.values())) is not None:
+                values, covered = more, covered | new
+        if len(covered) >= needed and (best is None or len(covered) > best[0]):
+            first = covered[min(covered)]
+            best = len(covered), first["word"] - first["item_word"], any(a != b for a, b in values.items())
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that hold an item of ``benchmark`` (item_id, text): the share
     of the item found, and whether its values were changed."""
     keyed = lambda df, key: df.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where("text is not null")
-    items = stored(template_windows(keyed(benchmark, "item_id"), window), "benchmark-windows")
-    sizes = items.groupBy("doc_id", "text_key").agg(F.count("*").alias("item_windows"))
-    items = items.join(sizes, ["doc_id", "text_key"]).select(F.col("doc_id").alias("item_id"), F.col("text_key").alias("item_key"), F.col("place").alias("item_place"), "window",
-                                                             F.col("slots").alias("item_slots"), "item_windows")
-    found = template_windows(keyed(docs, "doc_id"), window, item_bitmap(items)).join(items, "window")
-    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
-    groups = found.groupBy("doc_id", "text_key", "item_id", "item_key", (F.col("place") - F.col("item_place")).alias("start")).agg(
-        F.count_distinct("item_place").alias("windows"), F.first("item_windows").alias("item_windows"), pairs.alias("pairs"))
-    consistent = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item_slots"]))) == F.size("pairs")
-    leaks = groups.where(consistent & (F.col("windows") >= min_coverage * F.col("item_windows")))
-    return leaks.groupBy("doc_id", "text_key", "item_id").agg(
-        F.max(F.col("windows") / F.col("item_windows")).alias("coverage"), F.min("start").alias("first_word"),
-        F.min(F.exists("pairs", lambda pair: pair["item_slots"] != pair["slots"])).alias("values_changed"))
+    items = stored(item_windows(keyed(benchmark, "item_id"), window), "benchmark-windows")
+    kinds = sorted((row.form, row.size) for row in items.where(F.col("size") == window).select("form", "size").distinct().collect())
+    sizes = items.groupBy("doc_id", "text_key", "form").agg(F.count_distinct("place").alias("item_windows"))
+    known = items.join(sizes, ["doc_id", "text_key", "form"]).select(
+        F.col("doc_id").alias("item_id"), F.col("text_key").alias("item_key"), F.col("place").alias("item_place"), F.col("word").alias("item_word"), "window",
+        F.col("slots").alias("item_slots"), "item_windows")
+    found = document_windows(keyed(docs, "doc_id"), kinds, item_bitmap(items)).join(known, "window")
+    groups = found.groupBy("doc_id", "text_key", "item_id", "item_key", "form").agg(
+        F.first("item_windows").alias("item_windows"), F.collect_list(F.struct("place", "word", "item_place", "item_word", "item_slots", "slots")).alias("found"))
+    likely = groups.where(F.size(F.array_distinct("found.item_place")) >= min_coverage * F.col("item_windows"))
+
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
+                if best := best_match(row["found"], min_coverage * row["item_windows"], window):
+                    rows.append((row["doc_id"], row["text_key"], row["item_id"], best[0] / row["item_windows"], *best[1:]))
+            if rows:
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.bool_()]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                                                 ["doc_id", "text_key", "item_id", "coverage", "first_word", "values_changed"])
+
+    return likely.mapInArrow(matches, LEAKS).groupBy("doc_id", "text_key", "item_id").agg(
+        F.max("coverage").alias("coverage"), F.min("first_word").alias("first_word"), F.min("values_changed").alias("values_changed"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -141,6 +141,13 @@ def test_two_values_may_become_one(spark):
     assert leaked(spark, item, item.replace("3", "4").replace("5", "4"), prose(1, 40)) == {0}
 
 
+def test_added_words_and_longer_names_do_not_hide_a_question(spark):
+    item = "the train to Paris leaves the old station early and every passenger must show a ticket before the doors close for the night"
+    longer = item.replace("Paris", "New York")
+    added = item.replace("passenger must", "passenger today must")
+    assert leaked(spark, item, longer, added, prose(1, 40)) == {0, 1}
+
+
 def test_pieces_round_trip_and_best_scores(odd, none):
     model = tokens.read_file(pieces.MODEL_FILE)
     rows = pieces.encode_texts(odd, model).collect()
