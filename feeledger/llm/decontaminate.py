@@ -3,7 +3,9 @@ where a question was given other numbers, names or units.
 
 Both sides are turned into templates: numbers, names (capitalised words within a
 sentence) and units after a number become placeholders, and neighbouring ones
-become one, so that 'New York' can stand for 'Paris'.  Windows of :data:`WINDOW` template words are hashed and joined.  The
+become one, so that 'New York' can stand for 'Paris'.  A second form takes
+capitalised words that open a sentence for names too; a match in either form
+counts.  Windows of :data:`WINDOW` template words are hashed and joined.  The
 windows of one item that match at about the same offset must cover enough of the
 item, and one value behind the placeholders must stay one value.
 
@@ -49,7 +51,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 #: Which words are placeholders: names within sentences, also those that open one, none.
 INNER_NAMES, ALL_NAMES, EXACT = range(3)
-TEMPLATE_FORMS = (INNER_NAMES,)
+TEMPLATE_FORMS = (INNER_NAMES, ALL_NAMES)
 
 HITS = "doc_id long, text_key long, form int, size int, place int, word int, window long, slots array<array<long>>"
 LEAKS = "doc_id long, text_key long, item_id long, coverage double, first_word int, values_changed boolean"

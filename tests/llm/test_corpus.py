@@ -148,6 +148,12 @@ def test_added_words_and_longer_names_do_not_hide_a_question(spark):
     assert leaked(spark, item, longer, added, prose(1, 40)) == {0, 1}
 
 
+def test_names_that_open_sentences_can_change(spark):
+    item = ("Tom picks ripe apples from the tree behind the house. Tom sells half of them at the market in town. "
+            "Tom gives some of the rest to an old friend. Tom wants to know how many apples are still left.")
+    assert leaked(spark, item, item.replace("Tom", "Ann"), prose(1, 40)) == {0}
+
+
 def test_pieces_round_trip_and_best_scores(odd, none):
     model = tokens.read_file(pieces.MODEL_FILE)
     rows = pieces.encode_texts(odd, model).collect()
