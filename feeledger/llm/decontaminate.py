@@ -12,8 +12,10 @@ item, and one value behind the placeholders must stay one value.
 The document side first drops windows that no item can have, by a bitmap of
 fixed size; the join then compares the full hashes.
 
-Windows with fewer than :data:`MIN_LITERAL` ordinary words say too little and are
-left out.  Null and empty texts match nothing.  Repeated rows
+Items shorter than a window are one window of their own length, for which
+documents are searched as well.  Windows with fewer than :data:`MIN_LITERAL`
+ordinary words say too little as templates; items that only have such windows are
+found by their exact words.  Null and empty texts match nothing.  Repeated rows
 are reported each.
 """
 
@@ -166,7 +168,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
         for part in batches:
             words = templates.words(part["text"].to_pylist())
             told = np.zeros(len(part), bool)
-            for form in TEMPLATE_FORMS:
+            for form in (*TEMPLATE_FORMS, EXACT):
                 units = template(words, form)
                 sizes = np.minimum(units.count, window)
                 for size in np.unique(sizes[sizes > 0]).tolist():
@@ -251,7 +253,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     of the item found, and whether its values were changed."""
     keyed = lambda df, key: df.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where("text is not null")
     items = stored(item_windows(keyed(benchmark, "item_id"), window), "benchmark-windows")
-    kinds = sorted((row.form, row.size) for row in items.where(F.col("size") == window).select("form", "size").distinct().collect())
+    kinds = sorted((row.form, row.size) for row in items.select("form", "size").distinct().collect())
     sizes = items.groupBy("doc_id", "text_key", "form").agg(F.count_distinct("place").alias("item_windows"))
     known = items.join(sizes, ["doc_id", "text_key", "form"]).select(
         F.col("doc_id").alias("item_id"), F.col("text_key").alias("item_key"), F.col("place").alias("item_place"), F.col("word").alias("item_word"), "window",

@@ -154,6 +154,13 @@ def test_names_that_open_sentences_can_change(spark):
     assert leaked(spark, item, item.replace("Tom", "Ann"), prose(1, 40)) == {0}
 
 
+def test_short_and_numeric_items_are_found(spark):
+    around = lambda text: prose(3, 40) + ". " + text + " " + prose(4, 40)
+    short, sums = "What is the capital of France?", "12 30 42 and 7 19 5 then 42 11 8"
+    assert leaked(spark, short, around(short), around("What is the capital?")) == {0}
+    assert leaked(spark, sums, around(sums), around(sums.replace("and 7", "and 9"))) == {0}
+
+
 def test_pieces_round_trip_and_best_scores(odd, none):
     model = tokens.read_file(pieces.MODEL_FILE)
     rows = pieces.encode_texts(odd, model).collect()
