@@ -1,11 +1,13 @@
 """Licence scans: lines and paragraphs that say under which licence a text is.
 
-A passage and a licence template are compared as sets of word pairs, by their
-Dice coefficient.  At a coefficient of at least ``t``, the sizes of the sets
-differ by a factor of at most ``(2 - t) / t``, so most templates need no look.
-It also follows that at least the share ``t / (2 - t)`` of the passage's pairs
-is in the template, so a passage with too few words that occur in any template
-is dropped first.  All steps are column expressions within one pass.
+A licence template is compared with whole passages and with parts of them that
+have its length, as sets of word pairs, by their Dice coefficient.  Parts are
+placed where a pair of the template stands, so that this pair falls on its place.
+Of notices that overlap, the most similar one counts.  At a coefficient of at
+least ``t``, at least the share ``t / (2 - t)`` of the template's pairs is in the
+text, so passages with too few pairs of any template are dropped first.  All steps
+are column expressions within one pass.  A notice in a paragraph of several lines
+can be reported with its line and with the paragraph.
 
 Null and empty texts have no passages.  Repeated rows are reported each.
 """
@@ -59,13 +61,13 @@ def words(text: Column) -> Column:
 
 def template_pairs(text: str) -> list[str]:
     found = re.findall(r"[^\W_]+", text.lower())
-    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(found, found[1:])))
+    return [f"{a} {b}" for a, b in zip(found, found[1:])]
 
 
 def word_pairs(found: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
+    """Pairs of neighbouring words, in order."""
     rest = F.greatest(F.size(found) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(found, F.lit(1), rest), F.slice(found, F.lit(2), rest), lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.zip_with(F.slice(found, F.lit(1), rest), F.slice(found, F.lit(2), rest), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def passages(text: Column) -> Column:
@@ -75,24 +77,35 @@ def passages(text: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """Each passage that is like a licence: ``doc_id``, the most similar
-    licence (of equals the last by name), the coefficient and the passage."""
-    pairs = [(name, template_pairs(text)) for name, text in templates]
-    vocabulary = sorted({word for _, found in pairs for pair in found for word in pair.split()})
+    """Each notice in each passage: ``doc_id``, the most similar licence (of
+    equals the last by name), the coefficient and the passage that holds it."""
     share = threshold / (2 - threshold)
-    fewest = min(len(found) for _, found in pairs) * share
-    known = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(len(found)).alias("size"), F.array(*map(F.lit, found)).alias("pairs")) for name, found in pairs))
-
-    cut = docs.select("doc_id", F.explode(F.transform(passages(F.col("text")), lambda part: F.struct(part.alias("passage"), words(part).alias("words")))).alias("p"))
-    likely = cut.where(F.size("p.words") > fewest).where(
-        F.size(F.filter("p.words", lambda word: word.isin(vocabulary))) >= share * F.size(F.array_distinct("p.words")) - 1)
-    # explode makes the pairs a column that is computed once
-    paired = likely.select("doc_id", "p.passage", F.explode(F.array(word_pairs(F.col("p.words")))).alias("pairs"))
-    size = F.size("pairs")
-    near = F.filter(known, lambda t: (size >= t["size"] * share) & (size * share <= t["size"]))
-    best = F.array_max(F.transform(near, lambda t: F.struct((2.0 * F.size(F.array_intersect(F.col("pairs"), t["pairs"])) / (size + t["size"])).alias("dice"), t["name"].alias("license"))))
-    return paired.select("doc_id", "passage", F.explode(F.array(best)).alias("best")).where(F.col("best.dice") >= threshold).select(
-        "doc_id", "best.license", "best.dice", "passage")
+    orders = [(name, template_pairs(text)) for name, text in templates]
+    every = sorted({pair for _, order in orders for pair in order})
+    fewest = min(len(set(order)) for _, order in orders) * share
+    known = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(len(set(order))).alias("size"), F.array(*map(F.lit, order)).alias("pairs")) for name, order in orders))
+
+    # explode makes a column that is computed once
+    once = lambda column: F.explode(F.array(column))
+    cut = docs.select("doc_id", F.explode(passages(F.col("text"))).alias("passage"))
+    paired = cut.select("doc_id", "passage", once(words(F.col("passage"))).alias("words")).where(F.size("words") > fewest).select(
+        "doc_id", "passage", once(word_pairs(F.col("words"))).alias("pairs"))
+    hits = F.filter(F.transform("pairs", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda hit: hit["pair"].isin(every))
+    likely = paired.select("*", once(hits).alias("hits")).where(F.size("hits") >= fewest)
+
+    def compared(template: Column, start: Column, length: Column) -> Column:
+        shared = F.size(F.array_intersect(F.slice("pairs", start + 1, length), template["pairs"]))
+        size = F.size(F.array_distinct(F.slice("pairs", start + 1, length)))
+        return F.struct((2.0 * shared / (size + template["size"])).alias("dice"), template["name"].alias("license"), start.alias("start"), (start + length).alias("end"))
+
+    placed = F.flatten(F.transform("hits", lambda hit: F.transform(
+        F.filter(known, lambda t: F.array_contains(t["pairs"], hit["pair"])),
+        lambda t: compared(t, F.greatest(hit["at"] + 1 - F.array_position(t["pairs"], hit["pair"]).cast("int"), F.lit(0)), F.size(t["pairs"])))))
+    whole = F.transform(F.filter(known, lambda t: F.size("pairs") * share <= F.size(t["pairs"])), lambda t: compared(t, F.lit(0), F.size("pairs")))
+    close = F.array_distinct(F.filter(F.concat(placed, whole), lambda found: found["dice"] >= threshold))
+    found = likely.select("doc_id", "passage", once(close).alias("close")).where(F.size("close") > 0)
+    best = F.filter("close", lambda one: ~F.exists("close", lambda other: (other > one) & (other["start"] < one["end"]) & (one["start"] < other["end"])))
+    return found.select("doc_id", "passage", F.explode(best).alias("best")).select("doc_id", "best.license", "best.dice", "passage")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

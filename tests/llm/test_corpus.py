@@ -286,3 +286,12 @@ def test_licence_notices(spark):
                                   (5, "Licensed under CC BY-SA 4.0")], "doc_id long, text string")
     assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(1, "Apache-2.0"), (2, "MIT"), (5, "CC-BY-SA-4.0")}
     assert len(wrapped) >= len(mit) - 20
+
+
+def test_licence_notices_within_longer_passages(spark):
+    mit, apache = license_scan.TEMPLATES[2][1], license_scan.TEMPLATES[4][1]
+    header = "# Copyright 2020 Some Author\n#\n# " + apache.replace(". You", ".\n#\n# You") + "\n#\n# " + " ".join(prose(5, 60).split())
+    line = lambda text: " ".join(prose(3, 12).split()) + " " + text + " " + " ".join(prose(4, 40).split())
+    docs = spark.createDataFrame([(1, line("Released under the MIT License.")), (2, line(mit)), (3, header), (4, line("the license of the work")),
+                                  (5, line("Released under the MIT License.") + line("Licensed under CC BY 4.0."))], "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(1, "MIT"), (2, "MIT"), (3, "Apache-2.0"), (5, "MIT"), (5, "CC-BY-4.0")}
