@@ -19,13 +19,13 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.llm.common import documents as read_documents, lists
+from feeledger.llm.common import documents as read_documents, lists, stored
 from feeledger.llm.tokens import RANK_FILE, encoding, read_file
+from feeledger.session import new_work_dir
 
 ROW_TOKENS = 2048
 #: A group is packed when it holds so many tokens.
@@ -139,26 +139,56 @@ def pack_documents(docs: DataFrame, ranks: bytes, row_tokens: int = ROW_TOKENS,
 def write_matrices(packed: DataFrame, path: str, row_tokens: int = ROW_TOKENS) -> DataFrame:
     """Write packed rows as numpy files in ``path``: ``*.ids.npy`` (a matrix),
     ``*.cu_seqlens.npy`` and ``*.resets.npy`` (flat, with ``*.pieces.npy`` texts
-    per row).  Returns one row per set of files; a run may leave files that its
-    result does not name, from tasks that were lost."""
+    per row), and for each text its document (``*.doc_ids.npy``; null where
+    ``*.doc_known.npy`` is false) and ``*.doc_offsets.npy``.  Returns one row per
+    set of files; a run may leave files that its result does not name, from tasks
+    that were lost."""
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(path)
         system.create_dir(root, recursive=True)
         for batch in batches:
             if len(batch):
-                name, width = uuid.uuid4().hex, len(batch["ids"].iloc[0]) // row_tokens
-                arrays = {"ids": np.frombuffer(b"".join(batch["ids"]), f"<u{width}").reshape(-1, row_tokens), "pieces": batch["resets"].map(len).to_numpy(np.int32),
-                          "cu_seqlens": np.concatenate(batch["cu_seqlens"].tolist()).astype(np.int32), "resets": np.concatenate(batch["resets"].tolist()).astype(np.int32)}
+                name, width = uuid.uuid4().hex, len(batch["ids"][0].as_py()) // row_tokens
+                flat, owners = lambda column: batch[column].flatten().to_numpy(zero_copy_only=False), batch["doc_ids"].flatten()
+                arrays = {"ids": np.frombuffer(b"".join(batch["ids"].to_pylist()), f"<u{width}").reshape(-1, row_tokens),
+                          "pieces": batch["resets"].value_lengths().to_numpy(), "cu_seqlens": flat("cu_seqlens"), "resets": flat("resets"),
+                          "doc_ids": owners.fill_null(0).to_numpy(), "doc_known": owners.is_valid().to_numpy(zero_copy_only=False), "doc_offsets": flat("doc_offsets")}
                 for kind, values in arrays.items():
                     np.save(buffer := io.BytesIO(), values)
                     with system.open_output_stream(f"{root}/{name}.{kind}.npy") as out:
                         out.write(buffer.getvalue())
-                yield pd.DataFrame({"name": [name], "n_rows": [len(batch)], "n_tokens": [int(batch["n_tokens"].sum())]})
+                yield pa.RecordBatch.from_pydict({"name": [name], "n_rows": [len(batch)], "n_tokens": [int(batch["n_tokens"].to_numpy().sum())]})
 
-    return packed.mapInPandas(write, "name string, n_rows long, n_tokens long")
+    return packed.mapInArrow(write, "name string, n_rows long, n_tokens long")
+
+
+def read_matrices(files: DataFrame, path: str) -> DataFrame:
+    """The packed rows of the sets of files that ``files`` names."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(path)
+
+        def load(name: str, kind: str) -> np.ndarray:
+            with system.open_input_stream(f"{root}/{name}.{kind}.npy") as file:
+                return np.load(io.BytesIO(file.read()))
+
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                pieces, edges = load(name, "pieces"), load(name, "cu_seqlens")
+                offsets = pa.array(np.concatenate(([0], np.cumsum(pieces))).astype(np.int32))
+                owners = pa.ListArray.from_arrays(offsets, pa.array(load(name, "doc_ids"), pa.int64(), mask=~load(name, "doc_known")))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row.tobytes() for row in load(name, "ids")], pa.binary()), pa.array(edges[np.cumsum(pieces + 1) - 1], pa.int32()),
+                    lists(pieces + 1, edges, pa.int32()), lists(pieces, load(name, "resets"), pa.int32()), owners,
+                    lists(pieces, load(name, "doc_offsets"), pa.int32())], ["ids", "n_tokens", "cu_seqlens", "resets", "doc_ids", "doc_offsets"])
+
+    return files.select("name").mapInArrow(read, PACKED)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """The corpus as packed training rows."""
-    return pack_documents(read_documents(spark, tables_dir), read_file(RANK_FILE, vocabulary))
+    """The corpus as packed training rows, written as numpy files to the shared
+    folder and read from there."""
+    path = new_work_dir(spark, "packed-matrices")
+    files = stored(write_matrices(pack_documents(read_documents(spark, tables_dir), read_file(RANK_FILE, vocabulary)), path), "packed-files")
+    return read_matrices(files.repartition(max(1, files.count()), "name"), path)

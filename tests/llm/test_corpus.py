@@ -295,3 +295,12 @@ def test_licence_notices_within_longer_passages(spark):
     docs = spark.createDataFrame([(1, line("Released under the MIT License.")), (2, line(mit)), (3, header), (4, line("the license of the work")),
                                   (5, line("Released under the MIT License.") + line("Licensed under CC BY 4.0."))], "doc_id long, text string")
     assert {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()} == {(1, "MIT"), (2, "MIT"), (3, "Apache-2.0"), (5, "MIT"), (5, "CC-BY-4.0")}
+
+
+def test_packed_documents_are_read_from_their_files(spark, odd, tmp_path, monkeypatch):
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    written, write = [], packing.write_matrices
+    monkeypatch.setattr(packing, "write_matrices", lambda packed, path: written.append(path) or write(packed, path))
+    found = packing.packed_documents(spark, str(tmp_path)).collect()
+    packed = packing.pack_documents(packing.read_documents(spark, str(tmp_path)), tokens.read_file(tokens.RANK_FILE)).collect()
+    assert len(written) == 1 and sorted(map(repr, found)) == sorted(map(repr, packed))
