@@ -37,9 +37,9 @@ PIECE_FILE = "piece_bpe_32k.model"
 #: No token of either vocabulary reaches from a word into the space after it.
 WORD_EDGE = re.compile(r"(?<=\S)(?= )")
 #: Texts are aligned in blocks of about so many characters.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 2_000_000
 #: Words and tokens that a worker remembers before it starts anew.
-REMEMBERED_WORDS, REMEMBERED_TOKENS = 1_000_000, 16_000_000
+REMEMBERED_WORDS, REMEMBERED_TOKENS = 400_000, 8_000_000
 #: Groups with more links than this are counted by their distinct ids.
 LARGE_GROUP = 4096
 
@@ -54,9 +54,9 @@ def irregular_groups(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     end b)`` of token numbers, from the end offsets of two token sequences that end
     together."""
     size, i, j, found = 8, 0, 0, []
-    ends_a, ends_b = a.tolist(), b.tolist()
     # Slices of the raw offsets compare at once, whatever their length.
     raw_a, raw_b = a.astype(np.int64).tobytes(), b.astype(np.int64).tobytes()
+    ends_a, ends_b = memoryview(raw_a).cast("q"), memoryview(raw_b).cast("q")
     last = len(raw_a)
     while i < last:
         step = size
