@@ -101,7 +101,8 @@ def first_per_key(candidates: DataFrame, order=ORDER, key=KEY, within: list | No
     return candidates.groupBy(*groups).agg(first.alias("_first")).select(*groups, "_first.*")
 
 
-def _null_safe(left: str, right: str, key=KEY) -> Column:
+def null_safe(left: str, right: str, key=KEY) -> Column:
+    """Equal keys of two aliased tables; NULL equals NULL."""
     cond = None
     for k in key:
         c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
@@ -116,8 +117,8 @@ def not_stored(candidates: DataFrame, stored: DataFrame, key=KEY) -> DataFrame:
     first, last = candidates.agg(F.min("lesson_date"), F.max("lesson_date")).first()
     stored = stored.where(F.col("lesson_date").between(F.lit(first), F.lit(last)) | F.col("lesson_date").isNull())
     wanted = candidates.select(*key).alias("_w")
-    relevant = stored.select(*key).alias("_s").join(wanted, _null_safe("_s", "_w", key), "left_semi")
-    return candidates.alias("_c").join(relevant.alias("_r"), _null_safe("_c", "_r", key), "left_anti")
+    relevant = stored.select(*key).alias("_s").join(wanted, null_safe("_s", "_w", key), "left_semi")
+    return candidates.alias("_c").join(relevant.alias("_r"), null_safe("_c", "_r", key), "left_anti")
 
 
 def new_lessons(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 from feeledger.functions import dates, payloads
 
 
+def with_parsed(snapshots: DataFrame) -> DataFrame:
+    """``fetched_at``, ``payload`` and the parsed payload ``_v``.  The generator keeps
+    Spark from copying the parse into every expression that reads ``_v``."""
+    return snapshots.select("fetched_at", "payload", F.explode(F.array(payloads.parsed("payload"))).alias("_v"))
+
+
 def check_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per saved payload (repeats kept) with ``valid``, ``reason``
     and, for failed requests, ``error_text``."""
-    v = payloads.parsed("payload")
-    checked = snapshots.select("fetched_at", "payload", v.alias("_v"))
+    checked = with_parsed(snapshots)
     reason = payloads.failure_reason(F.col("_v"))
     return checked.select(
         "fetched_at", "payload",
@@ -36,7 +41,7 @@ def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     ``fetched_at, payload, q_usd, q_rub, q_krw``."""
     v = F.col("_v")
     return (
-        snapshots.select("fetched_at", "payload", payloads.parsed("payload").alias("_v"))
+        with_parsed(snapshots)
         .where(payloads.failure_reason(v).isNull())
         .select("fetched_at", "payload",
                 payloads.rate(v, "USD").alias("q_usd"),
@@ -120,8 +125,7 @@ def decode_payloads(snapshots: DataFrame) -> DataFrame:
     Payloads that are not JSON objects, or have no ``rates`` object, give no
     rows; a non-numeric rate gives NULL.
     """
-    v = payloads.parsed("payload")
-    base = snapshots.select("fetched_at", v.alias("_v"))
+    base = with_parsed(snapshots)
     date_text = F.try_variant_get(F.col("_v"), "$.date", "string")
     return (
         base.where(payloads.is_object(F.col("_v")))

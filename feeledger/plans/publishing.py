@@ -59,23 +59,25 @@ def load_sheet_exports(spark: SparkSession, sheet_rows: DataFrame, table_path: s
     """Load sheet exports into the lesson table at ``table_path``: exports
     with a bad row are rejected whole and only unseen keys are appended.
     Returns the added rows with ``source_file`` and ``row_number``."""
-    stored = lesson_table.read_lessons(spark, table_path)
+    stored, base = lesson_table.open_lessons(spark, table_path)
     added = saved(ld.new_lessons(ld.sheet_candidates(sheet_rows), stored), "added-lessons")
-    lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at)
+    lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at, base)
     return added.select(*ld.LESSON_COLUMNS, "source_file", F.col("position").alias("row_number"))
 
 
 def load_workbooks(spark: SparkSession, listing: DataFrame, rows: DataFrame, table_path: str,
                    newest_only: bool = True, check_ids: bool = True,
-                   loaded_at: dt.datetime | None = None) -> DataFrame:
+                   loaded_at: dt.datetime | None = None, commit_each_file: bool = False) -> DataFrame:
     """Load workbooks into the lesson table: by default each folder's newest
     workbook, checked for required columns, dates and ids; a failing
-    workbook adds nothing.  Returns the added rows with ``sheet_row``."""
+    workbook adds nothing.  Readers see all files of the load at once or, with
+    ``commit_each_file``, one after another.  Returns the added rows with
+    ``sheet_row``."""
     files = ld.newest_per_folder(listing) if newest_only else None
     candidates = ld.workbook_candidates(listing, rows, files=files, check_ids=check_ids)
-    stored = lesson_table.read_lessons(spark, table_path)
+    stored, base = lesson_table.open_lessons(spark, table_path)
     added = saved(ld.new_lessons(candidates, stored), "added-lessons")
-    lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at)
+    lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at, base, "source_file" if commit_each_file else None)
     return added.select(*ld.LESSON_COLUMNS, "source_file", F.col("position").alias("sheet_row"))
 
 
@@ -103,9 +105,9 @@ def append_batch(spark: SparkSession, batch_rows: DataFrame, table_path: str,
     """Insert-if-absent of one sheet export: rows failing conversion are
     left out; a row is added unless its key is stored or came earlier in the
     batch.  Returns the number of rows appended."""
-    stored = lesson_table.read_lessons(spark, table_path)
+    stored, base = lesson_table.open_lessons(spark, table_path)
     added = ld.new_lessons(ld.sheet_candidates(batch_rows, whole_file=False), stored)
-    return lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at)
+    return lesson_table.append_lessons(spark, added, table_path, SHEET_ORDER, loaded_at, base)
 
 
 def nightly_run(spark: SparkSession, tables_dir: str, table_path: str, reports_dir: str,

@@ -34,8 +34,8 @@ def _load_batch(spark: SparkSession, candidates: DataFrame, batch_id: int, table
         stored = lesson_table.read_lessons(spark, table_path)
         ld.new_lessons(candidates, stored).write.mode("overwrite").parquet(part)
     logged = spark.read.parquet(part)
-    still_new = ld.not_stored(logged, lesson_table.read_lessons(spark, table_path))
-    lesson_table.append_lessons(spark, still_new, table_path, ORDER)
+    stored, base = lesson_table.open_lessons(spark, table_path)
+    lesson_table.append_lessons(spark, ld.not_stored(logged, stored), table_path, ORDER, base=base)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
