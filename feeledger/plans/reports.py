@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions import dates, money
-from feeledger.operators import periods, rates as fx, revenue as rv
+from feeledger.operators import periods, prices, rates as fx, revenue as rv
 from feeledger.plans.common import resolve_as_of, to_date
 from feeledger.session import stored as saved
 from feeledger.sources import tables
@@ -349,12 +349,48 @@ def revenue_by_branch_month(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 def student_fee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Periods of unchanged fee and currency per student.  The last save of a
-    day is that day's price; a period ends the day before the next begins."""
-    saves = tables.read_table(spark, tables_dir, "student_fee_log")
-    daily = saves.groupBy("student_id", dates.utc_date("saved_at").alias("valid_from")).agg(
-        F.max_by(F.struct("fee", "currency"), F.struct("saved_at", "save_id")).alias("price"))
-    order = Window.partitionBy("student_id").orderBy("valid_from")
-    began = daily.withColumn("before", F.lag("price").over(order)).where(
-        F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("price")))
-    return began.select("student_id", "valid_from", F.date_sub(F.lead("valid_from").over(order), 1).alias("valid_to"), "price.fee", "price.currency")
+    """Periods of unchanged fee and currency per student."""
+    return prices.price_periods(tables.student_fee_log(spark, tables_dir))
+
+
+def fee_repricing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and currency, revenue at the prices in force on each lesson day against
+    today's prices: how far the other reports reprice history."""
+    lesson, students = _inputs(spark, tables_dir)
+    return prices.repricing_effect(lesson, students, tables.student_fee_log(spark, tables_dir))
+
+
+def student_invoices(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Monthly invoices that bill every lesson once at the price of its day; lessons
+    entered late go on the next invoice."""
+    lesson = tables.lesson(spark, tables_dir)
+    return prices.invoices(lesson, tables.student_fee_log(spark, tables_dir), resolve_as_of(as_of, lesson))
+
+
+# --- changes between two runs -------------------------------------------------
+
+def report_change_explained(spark: SparkSession, tables_dir: str, earlier=None, later=None) -> DataFrame:
+    """Why monthly totals moved between the nightly runs ``earlier`` and ``later``
+    (default: the last load day and the day before).
+
+    The earlier run's lessons are converted at both runs' rates: that part of the change
+    comes from rates, and the rest from lessons that only the later run counts."""
+    lesson, students = _inputs(spark, tables_dir)
+    later = resolve_as_of(later, lesson)
+    earlier = later - dt.timedelta(days=1) if earlier is None else to_date(earlier)
+    q = {"earlier": _q_literals(spark, tables_dir, earlier), "later": _q_literals(spark, tables_dir, later)}
+    known = lambda day: dates.fetched_before_end_of("loaded_at", dates.as_date(day)) & (F.col("lesson_date") <= dates.as_date(day))
+    priced = rv.priced_lessons(lesson, students, extra_columns=["loaded_at"]).where(known(earlier) | known(later))
+    sums = saved(priced.groupBy("lesson_date", "currency").agg(
+        *[F.sum(F.when(known(day), F.col("fee"))).alias(name) for name, day in (("earlier", earlier), ("later", later))]), "run-sums")
+
+    def totals(lessons: str, rates: str, name: str) -> DataFrame:
+        daily = rv.with_totals(rv.pivot_currencies(sums, rv.REPORT_CURRENCIES, value=lessons), q[rates])
+        pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast(money.ROLLUP_TYPE).alias("value")) for m in ("total_eur", "total_krw")])
+        return daily.select(dates.month_end("lesson_date").alias("month"), F.inline(pairs)).withColumn("part", F.lit(name))
+
+    parts = totals("earlier", "earlier", "before").unionByName(totals("earlier", "later", "repriced")).unionByName(totals("later", "later", "after"))
+    total = lambda name: F.sum(F.when(F.col("part") == name, F.col("value"))).cast(money.ROLLUP_TYPE).alias(name)
+    monthly = parts.groupBy("measure", "month").agg(total("before"), total("repriced"), total("after"))
+    return monthly.select("measure", "month", F.col("before").alias("total_before"), (F.col("repriced") - F.col("before")).cast(money.ROLLUP_TYPE).alias("from_rates"),
+                          (F.col("after") - F.col("repriced")).cast(money.ROLLUP_TYPE).alias("from_lessons"), F.col("after").alias("total_after"))

@@ -15,6 +15,7 @@ SHEET_ROWS = "sheet_rows"
 DROP_FILES = "drop_files"
 WORKBOOK_ROWS = "workbook_rows"
 RATE_SNAPSHOTS = "rate_snapshots"
+STUDENT_FEE_LOG = "student_fee_log"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -48,3 +49,7 @@ def workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RATE_SNAPSHOTS)
+
+
+def student_fee_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, STUDENT_FEE_LOG)
