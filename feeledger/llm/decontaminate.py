@@ -15,7 +15,11 @@ fixed size; the join then compares the full hashes.
 Items shorter than a window are one window of their own length, for which
 documents are searched as well.  Windows with fewer than :data:`MIN_LITERAL`
 ordinary words say too little as templates; items that only have such windows are
-found by their exact words.  Null and empty texts match nothing.  Repeated rows
+found by their exact words.  Items of fewer than :data:`MIN_LITERAL` words stand in
+many texts that have nothing to do with the question; they are not searched for, and
+:func:`too_short` lists them.  Windows that many items share, such as those of a common
+instruction, do not count unless an item has no others.  Null and empty texts match
+nothing.  Repeated rows
 are reported each.
 """
 
@@ -28,7 +32,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm.common import Numbered, documents as read_documents, gathered, lists, stored
@@ -38,6 +42,8 @@ MIN_LITERAL = 4
 #: Share of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
 BITMAP_BITS = 2**25
+#: A window that more items share does not tell them apart.
+COMMON_ITEMS = 50
 
 NUMBER_WORDS = frozenset("two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split())
 UNITS = frozenset("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers kilometre kilometres "
@@ -170,7 +176,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
             told = np.zeros(len(part), bool)
             for form in (*TEMPLATE_FORMS, EXACT):
                 units = template(words, form)
-                sizes = np.minimum(units.count, window)
+                sizes = np.where((form == EXACT) & (units.count < MIN_LITERAL), 0, np.minimum(units.count, window))
                 for size in np.unique(sizes[sizes > 0]).tolist():
                     at, value = windows(units, form, size)
                     own = (sizes[units.text[at]] == size) & ~(told[units.text[at]] & (form == EXACT))
@@ -248,11 +254,23 @@ def best_match(found: list[dict], needed: float, reach: int) -> tuple[int, int,
     return best
 
 
+def distinctive(items: DataFrame) -> DataFrame:
+    """The windows that few items share; all windows of items that have none."""
+    shared = items.groupBy("window").agg(F.count_distinct("text_key").alias("n_items"))
+    rarest = F.min("n_items").over(Window.partitionBy("doc_id", "text_key", "form"))
+    return items.join(shared, "window").withColumn("rarest", rarest).where((F.col("n_items") <= COMMON_ITEMS) | (F.col("rarest") > COMMON_ITEMS)).select(items.columns)
+
+
+def too_short(benchmark: DataFrame) -> DataFrame:
+    """Items (item_id, text) with too few words to be searched for."""
+    return benchmark.where(F.size(F.filter(F.split("text", r"\s+"), lambda word: word != "")) < MIN_LITERAL)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that hold an item of ``benchmark`` (item_id, text): the share
     of the item found, and whether its values were changed."""
     keyed = lambda df, key: df.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where("text is not null")
-    items = stored(item_windows(keyed(benchmark, "item_id"), window), "benchmark-windows")
+    items = stored(distinctive(stored(item_windows(keyed(benchmark, "item_id"), window), "item-windows")), "benchmark-windows")
     kinds = sorted((row.form, row.size) for row in items.select("form", "size").distinct().collect())
     sizes = items.groupBy("doc_id", "text_key", "form").agg(F.count_distinct("place").alias("item_windows"))
     known = items.join(sizes, ["doc_id", "text_key", "form"]).select(
@@ -282,7 +300,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
     leaks = stored(find_leaks(docs, benchmark).select(F.col("text_key").alias("leaked")).distinct(), "leaks")
-    return docs.join(leaks, F.xxhash64(docs["text"]) == F.col("leaked"), "left_anti")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leaked"], "left_anti")
 
 
 def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -313,7 +313,8 @@ def keep_one(docs: DataFrame) -> DataFrame:
         F.xxhash64("kept.first_doc", "kept.text_key").alias("kept_row")), "kept-rows")
     row_key = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text"))
     worded = F.coalesce(F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")), F.lit(0)) > 0
-    chosen_rows = docs.where(worded).withColumn("kept_row", row_key).join(grown(kept), "kept_row").dropDuplicates(["kept_row"]).drop("kept_row")
+    rows = docs.where(worded).select(row_key.alias("kept_row"), F.struct("*").alias("row"))
+    chosen_rows = rows.join(grown(kept), "kept_row").dropDuplicates(["kept_row"]).select("row.*")
     return chosen_rows.unionByName(docs.where(~worded))
 
 

@@ -12,7 +12,8 @@ are the words whose second best segmentation loses least; only their lattices
 are searched.  The loss of every word comes from forward and backward scores,
 computed for all new words of a batch at once.
 
-Scores are log probabilities.  A BPE vocabulary has merge ranks instead; its
+Scores are log probabilities, rounded to multiples of :data:`SCORE_STEP`: their sums
+are exact, so segmentations of equal score tie however long the word is.  A BPE vocabulary has merge ranks instead; its
 pieces get the probabilities that Zipf's law gives to their ranks.  Characters
 outside the vocabulary become byte pieces, so decoding returns the exact text.
 
@@ -39,6 +40,7 @@ from feeledger.llm.tokens import read_file
 
 MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 4
+SCORE_STEP = 2.0**-20
 #: A character outside the vocabulary scores so much less than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 SPACE, MARK = "▁", 0x2581
@@ -62,8 +64,8 @@ class Vocabulary:
         """``pieces`` that are empty are not matched; ``first_byte`` is the id
         of the piece for byte 0, if bytes have pieces."""
         self.first_byte, self.unknown_id = first_byte, unknown
-        self.scores = np.array(scores, np.float64)
-        self.unknown_score = min((s for p, s in zip(pieces, scores) if p), default=0.0) - UNKNOWN_PENALTY
+        self.scores = np.rint(np.array(scores, np.float64) / SCORE_STEP) * SCORE_STEP
+        self.unknown_score = min((s for p, s in zip(pieces, self.scores.tolist()) if p), default=0.0) - UNKNOWN_PENALTY
         self.ids = {piece: k for k, piece in enumerate(pieces) if piece}
         self.longest = max(map(len, self.ids), default=1)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
@@ -216,7 +218,7 @@ def search(vocab: Vocabulary, word: str, n: int) -> list[tuple[float, tuple[int,
             continue
         for start, score, piece in edges[node]:
             order += 1
-            heapq.heappush(open_paths, (-round(done + score + best[start], 7), start, order, done + score, (piece, path)))
+            heapq.heappush(open_paths, (-(done + score + best[start]), start, order, done + score, (piece, path)))
     return found
 
 

@@ -7,8 +7,9 @@ so the counts of the leaves add up to the count of the text.  Inner nodes hold
 the sums of their children; the root is the document's count.
 
 An edit encodes the leaves that it touches, and a neighbour where the edit
-changes the characters around a cut, then updates the sums above them.  A leaf
-that has grown :data:`GROWN` times too long is cut anew, with its whole tree.
+changes the characters around a cut, then updates the sums above them.  A stretch
+that has grown :data:`GROWN` times too long becomes several leaves; the others keep
+their counts.
 
 Null texts are empty and have no tokens.  Edits reach no further than the text;
 null edits change nothing.  Every row has its own tree, repeated rows too.
@@ -31,6 +32,17 @@ CUT = re.compile(r"(?<=\w) (?=\w)")
 TREE = "chars array<int>, tokens array<int>"
 
 
+def counted(text: str, count) -> list[tuple[int, int]]:
+    """Characters and tokens of each stretch of a text."""
+    found, start = [], 0
+    while start < len(text):
+        cut = CUT.search(text, start + LEAF_CHARS)
+        end = cut.start() if cut else len(text)
+        found.append((end - start, count(text[start:end])))
+        start = end
+    return found
+
+
 class CountTree:
     """Characters and tokens of a text by stretches; node 1 is the root and
     node i has the children 2i and 2i + 1."""
@@ -40,19 +52,23 @@ class CountTree:
 
     @classmethod
     def of(cls, text: str, count) -> CountTree:
-        parts, start = [], 0
-        while start < len(text):
-            cut = CUT.search(text, start + LEAF_CHARS)
-            end = cut.start() if cut else len(text)
-            parts.append(text[start:end])
-            start = end
-        leaves = 1 << max(len(parts) - 1, 0).bit_length()
-        free = [0] * (leaves - len(parts))
-        tree = cls([0] * leaves + [*map(len, parts), *free], [0] * leaves + [*map(count, parts), *free])
+        return cls.over(counted(text, count))
+
+    @classmethod
+    def over(cls, stretches: list[tuple[int, int]]) -> CountTree:
+        """A tree over the characters and tokens of stretches."""
+        leaves = 1 << max(len(stretches) - 1, 0).bit_length()
+        chars, tokens = zip(*[(0, 0)] * leaves, *stretches, *[(0, 0)] * (leaves - len(stretches)))
+        tree = cls(list(chars), list(tokens))
         for node in range(leaves - 1, 0, -1):
             tree.add_up(node)
         return tree
 
+    def with_stretches(self, first: int, last: int, new: list[tuple[int, int]]) -> CountTree:
+        """A tree with new stretches in the place of some leaves."""
+        leaves = list(zip(self.chars, self.tokens))
+        return self.over([leaf for leaf in leaves[self.leaves:first] if leaf[0]] + new + [leaf for leaf in leaves[last + 1:] if leaf[0]])
+
     def add_up(self, node: int) -> None:
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
         self.tokens[node] = self.tokens[2 * node] + self.tokens[2 * node + 1]
@@ -92,7 +108,7 @@ def edit(text: str, tree: CountTree, start: int, removed: int, inserted: str, co
         until = last_start + tree.chars[last]
     touched = text[region:start] + inserted + text[end:until]
     if len(touched) > GROWN * LEAF_CHARS:
-        return new, CountTree.of(new, count), len(new)
+        return new, tree.with_stretches(first, last, counted(touched, count)), len(touched)
     tree.put(first, last, len(touched), count(touched))
     return new, tree, len(touched)
 

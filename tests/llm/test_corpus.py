@@ -10,6 +10,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -280,7 +281,7 @@ def test_archives_keep_pages(spark, tmp_path):
 
 
 def test_licence_notices(spark):
-    mit = dict(license_scan.TEMPLATES[2:3])["MIT"]
+    mit = dict(license_scan.NOTICES[1:2])["MIT"]
     wrapped = "\n".join(mit[k:k + 70] for k in range(0, len(mit), 70)).replace("\n ", "\n")
     docs = spark.createDataFrame([(1, prose(1, 50) + "\nLicensed under the Apache License, Version 2.0.\n"), (2, "Text here.\n\n" + mit), (3, "the license of the work"), (4, None),
                                   (5, "Licensed under CC BY-SA 4.0")], "doc_id long, text string")
@@ -289,7 +290,7 @@ def test_licence_notices(spark):
 
 
 def test_licence_notices_within_longer_passages(spark):
-    mit, apache = license_scan.TEMPLATES[2][1], license_scan.TEMPLATES[4][1]
+    mit, apache = license_scan.NOTICES[1][1], license_scan.NOTICES[2][1]
     header = "# Copyright 2020 Some Author\n#\n# " + apache.replace(". You", ".\n#\n# You") + "\n#\n# " + " ".join(prose(5, 60).split())
     line = lambda text: " ".join(prose(3, 12).split()) + " " + text + " " + " ".join(prose(4, 40).split())
     docs = spark.createDataFrame([(1, line("Released under the MIT License.")), (2, line(mit)), (3, header), (4, line("the license of the work")),
@@ -304,3 +305,76 @@ def test_packed_documents_are_read_from_their_files(spark, odd, tmp_path, monkey
     found = packing.packed_documents(spark, str(tmp_path)).collect()
     packed = packing.pack_documents(packing.read_documents(spark, str(tmp_path)), tokens.read_file(tokens.RANK_FILE)).collect()
     assert len(written) == 1 and sorted(map(repr, found)) == sorted(map(repr, packed))
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    notices = license_scan.known_notices()
+    docs = spark.createDataFrame([(k, "Some words before. " + text + "\nAnd 7 words after it.") for k, (_, text) in enumerate(notices)], "doc_id long, text string")
+    found = collections.defaultdict(set)
+    for row in license_scan.scan_licenses(docs).collect():
+        found[row.doc_id].add(row.license)
+    assert {k: {name} for k, (name, _) in enumerate(notices)} == found
+
+
+def test_licence_coefficients_match_all_windows(spark):
+    """The greatest Dice coefficient over all windows as long as a template."""
+    name, template = "Apache-2.0", "Licensed under the Apache License, Version 2.0."
+    texts = [template, template.replace("the ", "the well known "), "x y " + template.replace("License,", "Licence"), template.replace("2.0", "1.1"), "under the apache tree"]
+    own = license_scan.template_pairs(template)
+
+    def best(text):
+        pairs = license_scan.template_pairs(text)
+        cuts = [pairs, *(pairs[k:k + len(own)] for k in range(len(pairs)))]
+        alike = [set(cut) for cut in cuts if license_scan.telling(cut) == license_scan.telling(own)]
+        return max((2 * len(cut & set(own)) / (len(cut) + len(set(own))) for cut in alike), default=0)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: round(row.dice, 6) for row in license_scan.scan_licenses(docs, [(name, template)], 0.5).collect()}
+    assert found == {k: round(best(text), 6) for k, text in enumerate(texts) if best(text) >= 0.5}
+
+
+def test_long_texts_without_spaces_are_encoded(spark):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(letters, k=60_000)) for letters in ("abcdefghijklmnop0123456789+/", "ab", "漢字的一是不了人我在", "=")]
+    started = time.monotonic()
+    encoder = pieces.Encoder(pieces.vocabulary(tokens.read_file(pieces.MODEL_FILE)))
+    ids, counts, scores, others = encoder.encode(texts)
+    assert time.monotonic() - started < 120
+    edges = np.concatenate(([0], np.cumsum(counts)))
+    assert [encoder.vocab.decode(ids[a:b].tolist()) for a, b in zip(edges, edges[1:])] == texts
+    assert all(score >= other["score"] for score, more in zip(scores, others) for other in more)
+
+
+def test_very_short_items_remove_nothing(spark):
+    docs = spark.createDataFrame([(1, "We went to Paris. Yes, it rained."), (2, prose(2, 50) + " What is the capital of France? " + prose(3, 9))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "Yes"), (3, "What is the capital of France?"), (4, None)], "item_id long, text string")
+    assert [(row.doc_id, row.item_id) for row in decontaminate.find_leaks(docs, benchmark).collect()] == [(2, 3)]
+    assert sorted(row.item_id for row in decontaminate.too_short(benchmark).collect()) == [1, 2]
+
+
+def test_windows_of_a_common_instruction_do_not_count(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "COMMON_ITEMS", 5)
+    order = "Read the following passage carefully and choose the one answer that fits it best of all."
+    items = [(k, order + " " + " ".join(prose(50 + k, 20).lower().split())) for k in range(9)]
+    docs = spark.createDataFrame([(1, order), (2, prose(4, 30) + " " + items[3][1]), (3, items[4][1][len(order):])], "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(2, 3), (3, 4)}
+
+
+def test_filters_keep_columns_whatever_their_names(spark):
+    text = " ".join(prose(1, 60).split())
+    docs = spark.createDataFrame([(1, text, 1, 2), (2, text, 3, 4), (3, prose(2, 60), 5, 6)], "doc_id long, text string, kept_row int, leaked int")
+    assert sorted(tuple(row)[::2] for row in near_duplicates.keep_one(docs).collect()) == [(1, 1), (3, 5)]
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    assert [tuple(row)[::3] for row in decontaminate.drop_leaks(docs, benchmark).collect()] == [(3, 6)]
+
+
+def test_long_insertions_encode_only_what_they_touch():
+    count = token_counts.count_with(tokens.read_file(tokens.RANK_FILE))
+    text = " ".join(prose(1, 20_000).split())
+    tree = token_counts.CountTree.of(text, count)
+    for seed, place in enumerate((50_000, 0, len(text))):
+        more = " ".join(prose(seed, 3000).split())
+        text, tree, encoded = token_counts.edit(text, tree, place, 10, more, count)
+        assert (tree.chars[1], tree.tokens[1]) == (len(text), count(text))
+        assert encoded < len(more) + 4 * token_counts.LEAF_CHARS
