@@ -90,14 +90,27 @@ def load_workbook_folder(spark: SparkSession, folder: str, table_path: str,
     (``path, check, rows``; ``rows`` is NULL for a file that cannot be read).
     A rejected file does not stop the others; loading a folder again adds nothing.
     """
+    readable, unreadable, rows = _decoded_folder(spark, folder)
+    added = load_workbooks(spark, readable, rows, table_path, newest_only=False, loaded_at=loaded_at)
+    return added, checks.batch_violations(readable, rows).unionByName(unreadable)
+
+
+def _decoded_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The files that can be read, the failed checks of the others, and all data rows."""
     decoded = saved(workbooks.decode_folder(spark, folder), "decoded-workbooks")
     files = decoded.where(F.col("sheet_row").isNull()).withColumnRenamed("source_file", "path")
-    rows = workbooks.named_cells(decoded.where(F.col("sheet_row").isNotNull()))
-    readable = files.where(F.col("decode_error").isNull())
     unreadable = files.where(F.col("decode_error").isNotNull()).select(
         "path", F.lit(checks.UNREADABLE).alias("check"), F.lit(None).cast("bigint").alias("rows"))
+    return files.where(F.col("decode_error").isNull()), unreadable, workbooks.named_cells(decoded.where(F.col("sheet_row").isNotNull()))
+
+
+def load_archives(spark: SparkSession, folder: str, table_path: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Load workbooks that hold a branch's lessons of a whole year into the lesson table
+    and return the added lessons with ``copies``, the number of archived rows of each."""
+    readable, _, rows = _decoded_folder(spark, folder)
     added = load_workbooks(spark, readable, rows, table_path, newest_only=False, loaded_at=loaded_at)
-    return added, checks.batch_violations(readable, rows).unionByName(unreadable)
+    copies = ld.workbook_candidates(readable, rows).groupBy(*ld.KEY).agg(F.count(F.lit(1)).alias("copies"))
+    return added.alias("a").join(copies.alias("c"), ld.null_safe("a", "c")).select(*[f"a.{c}" for c in ld.LESSON_COLUMNS], "copies")
 
 
 def append_batch(spark: SparkSession, batch_rows: DataFrame, table_path: str,

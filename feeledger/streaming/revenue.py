@@ -3,13 +3,17 @@
 ``daily_revenue_stream`` keeps the per-day, per-currency fee sums current
 while lessons stream in: a stream-static join to ``students`` feeds a
 stateful aggregation whose state lives in the checkpoint, and every
-micro-batch writes the groups it changed (update mode) to a changes log.
+micro-batch puts the groups it changed (update mode) into the saved sums.
 No watermark: back-dated lessons still update their day; the state holds one
 entry per (day, currency), bounded by the calendar.
 
 ``latest_rates_stream`` follows fetched rate payloads and keeps the newest
 usable snapshot; unusable payloads are logged with their reason and never
 replace a usable one.
+
+Both keep what they know in a :class:`~feeledger.sinks.versions.VersionedTable` of
+bounded size, so reading it costs the same after any number of micro-batches.  Putting
+the same changes in twice gives the same table, so a replayed batch does no harm.
 """
 
 from __future__ import annotations
@@ -20,22 +24,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feeledger.functions import money
 from feeledger.operators import rates as fx, revenue as rv
-from feeledger.streaming.paths import path_exists
+from feeledger.session import stored
+from feeledger.sinks.versions import VersionedTable
 
-STATE_SCHEMA = "fetched_at timestamp, payload string, q_usd double, q_rub double, q_krw double, batch_id bigint"
+SUMS_SCHEMA = "lesson_date date, currency string, revenue decimal(28,2), lessons bigint"
+RATES_SCHEMA = "fetched_at timestamp, payload string, q_usd double, q_rub double, q_krw double"
 
 
-def daily_revenue_stream(spark: SparkSession, lessons: DataFrame, students: DataFrame, changes_log: str,
+def daily_revenue_stream(spark: SparkSession, lessons: DataFrame, students: DataFrame, sums_path: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stateful per-day revenue stream over a stream of lesson rows."""
+    """Start the stateful per-day revenue stream over a stream of lesson rows; the
+    sums are kept at ``sums_path``."""
     priced = rv.priced_lessons(lessons, students)
     sums = priced.groupBy("lesson_date", "currency").agg(
         F.sum("fee").cast(money.SUM_TYPE).alias("revenue"),
         F.count(F.lit(1)).alias("lessons"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{changes_log.rstrip('/')}/batch_id={batch_id}"))
+        table = VersionedTable(spark, sums_path)
+        base = table.current()
+        changed = stored(batch, "changed-sums")
+        table.replace(table.read(SUMS_SCHEMA, base).join(changed, ["lesson_date", "currency"], "left_anti").unionByName(changed), base)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -43,13 +52,9 @@ def daily_revenue_stream(spark: SparkSession, lessons: DataFrame, students: Data
     return writer.start()
 
 
-def current_daily_revenue(spark: SparkSession, changes_log: str) -> DataFrame:
-    """The latest value of every (day, currency) group in the changes log."""
-    changes = spark.read.parquet(changes_log)
-    latest = F.max_by(F.struct("revenue", "lessons"), F.col("batch_id"))
-    return (changes.groupBy("lesson_date", "currency").agg(latest.alias("v"))
-            .select("lesson_date", "currency", F.col("v.revenue").cast(money.SUM_TYPE).alias("revenue"),
-                    F.col("v.lessons").alias("lessons")))
+def current_daily_revenue(spark: SparkSession, sums_path: str) -> DataFrame:
+    """The sums as they stand after the last micro-batch."""
+    return VersionedTable(spark, sums_path).read(SUMS_SCHEMA)
 
 
 def latest_rates_stream(spark: SparkSession, payloads: DataFrame, state_path: str, rejected_log: str,
@@ -58,24 +63,19 @@ def latest_rates_stream(spark: SparkSession, payloads: DataFrame, state_path: st
 
     Each micro-batch logs its unusable payloads, then merges its newest
     usable one with the stored newest (greatest ``fetched_at``, ties to the
-    greater payload text) into a new state version named by the batch id.
-    Taking a maximum is idempotent, so a replayed batch changes nothing.
+    greater payload text).
     """
-    state_root = state_path.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = fx.check_snapshots(batch).persist()
         (checked.where(~F.col("valid")).select("fetched_at", "payload", "reason", "error_text")
          .write.mode("overwrite").parquet(f"{rejected_log.rstrip('/')}/batch_id={batch_id}"))
         usable = fx.valid_snapshots(checked.where(F.col("valid")).select("fetched_at", "payload"))
-        if path_exists(spark, state_root):
-            # The schema is given: after a crash the folder may hold no whole file yet.
-            previous = spark.read.schema(STATE_SCHEMA).parquet(state_root).where(F.col("batch_id") < batch_id)
-            usable = usable.unionByName(previous.drop("batch_id"))
-        best = usable.agg(F.max_by(F.struct("fetched_at", "payload", "q_usd", "q_rub", "q_krw"),
-                                   F.struct("fetched_at", "payload")).alias("s")).select("s.*")
-        (best.where(F.col("fetched_at").isNotNull()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}"))
+        state = VersionedTable(spark, state_path)
+        base = state.current()
+        best = usable.unionByName(state.read(RATES_SCHEMA, base)).agg(
+            F.max_by(F.struct("fetched_at", "payload", "q_usd", "q_rub", "q_krw"), F.struct("fetched_at", "payload")).alias("s")).select("s.*")
+        state.replace(best.where(F.col("fetched_at").isNotNull()), base)
         checked.unpersist()
 
     writer = payloads.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -85,6 +85,4 @@ def latest_rates_stream(spark: SparkSession, payloads: DataFrame, state_path: st
 
 def current_rates(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest usable snapshot recorded by :func:`latest_rates_stream`."""
-    state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    newest = F.max_by(F.struct("fetched_at", "q_usd", "q_rub", "q_krw"), "batch_id")
-    return state.agg(newest.alias("s")).where("s is not null").select("s.*")
+    return VersionedTable(spark, state_path).read(RATES_SCHEMA).drop("payload")
