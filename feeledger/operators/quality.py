@@ -7,7 +7,7 @@ names that drifted from the registered one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions import dates
@@ -108,3 +108,17 @@ def active_students_monthly_approx(lesson: DataFrame, rsd: float = 0.01) -> Data
     return _active(lesson).groupBy("month").agg(
         F.approx_count_distinct("student_id", rsd).cast("bigint").alias("students_approx"),
         F.count(F.lit(1)).alias("lessons"))
+
+
+def retention(lesson: DataFrame, as_of) -> DataFrame:
+    """Per month in which students began and number of months later: the students who began
+    then, and how many of them had a lesson.  Lessons after ``as_of`` do not count."""
+    last = dates.as_date(as_of)
+    months = lesson.where(F.col("lesson_date") <= last).select("student_id", dates.month_end("lesson_date").alias("month")).distinct()
+    began = months.withColumn("began_in", F.min("month").over(Window.partitionBy("student_id")))
+    later = lambda month, first: (12 * (F.year(month) - F.year(first)) + F.month(month) - F.month(first)).cast("int")
+    active = began.groupBy("began_in", later(F.col("month"), F.col("began_in")).alias("months_later")).agg(F.count(F.lit(1)).alias("active"))
+    students = began.where("month = began_in").groupBy("began_in").agg(F.count(F.lit(1)).alias("students"))
+    every = students.select("began_in", "students", F.explode(F.sequence(F.lit(0), later(last, F.col("began_in")))).alias("months_later"))
+    found = F.coalesce("active", F.lit(0))
+    return every.join(active, ["began_in", "months_later"], "left").select("began_in", "months_later", "students", found.alias("active"), (found / F.col("students")).alias("share"))

@@ -160,7 +160,8 @@ def all_workbook_lessons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- whole history -------------------------------------------------------------
 
-def _history_candidates(spark, tables_dir):
+def history_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of all accepted sheet exports and workbooks."""
     sheets = ld.sheet_candidates(tables.sheet_rows(spark, tables_dir))
     books = ld.workbook_candidates(tables.drop_files(spark, tables_dir), tables.workbook_rows(spark, tables_dir))
     return sheets.unionByName(books)
@@ -170,7 +171,7 @@ def replay_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lesson table rebuilt from nothing by replaying every sheet export,
     then every workbook, in arrival order: one row per key with the row that
     first added it."""
-    added = ld.first_per_key(_history_candidates(spark, tables_dir))
+    added = ld.first_per_key(history_candidates(spark, tables_dir))
     return added.select(*ld.LESSON_COLUMNS, "source_file", "position")
 
 
@@ -183,7 +184,7 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     books = tables.workbook_rows(spark, tables_dir)
     files = ld.sheet_file_verdicts(sheets).unionByName(
         checks.file_verdicts(listing, books).select(F.col("path").alias("source_file"), "rows_read", "accepted"))
-    return ld.file_audit(files, _history_candidates(spark, tables_dir), tables.lesson(spark, tables_dir))
+    return ld.file_audit(files, history_candidates(spark, tables_dir), tables.lesson(spark, tables_dir))
 
 
 def rejected_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feeledger.functions import money
 from feeledger.operators import loading as ld, periods, rates as fx, revenue as rv, validation as checks
-from feeledger.plans import reports
+from feeledger.plans import loading, reports
 from feeledger.plans.common import resolve_as_of
 from feeledger.session import new_work_dir, stored as saved
 from feeledger.sinks import csv_reports, lesson_table
+from feeledger.sinks.versions import VersionedTable
 from feeledger.sources import tables, workbooks
 
 SHEET_ORDER = ["phase", "batch_time", "source_file", "position"]
@@ -156,3 +158,54 @@ def nightly_run(spark: SparkSession, tables_dir: str, table_path: str, reports_d
                                else F.col(c) for c in measures])
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked
+
+
+def undo_file_load(spark: SparkSession, tables_dir: str, undo: str | None = None, table_path: str | None = None) -> DataFrame:
+    """Take back the load of a wrong file.
+
+    The lesson table is first rebuilt from all files at ``table_path``.  Lessons that only
+    ``undo`` brought are then removed; those that another accepted file holds too are
+    ``kept``, as the first such row has them.  Readers see the table before or after.
+    Returns one row for each lesson that the file had added.  ``undo`` defaults to the file
+    with the most lessons that others hold too."""
+    table = VersionedTable(spark, table_path or new_work_dir(spark, "lesson-table"))
+    own = F.struct(*ld.ORDER, "student_name")
+    # Every file's first row of a key, then the first two files of each key.
+    holders = ld.first_per_key(loading.history_candidates(spark, tables_dir), within=["source_file"])
+    place = F.row_number().over(Window.partitionBy(*ld.KEY).orderBy(*ld.ORDER))
+    holders = holders.withColumn("place", place).where("place <= 2")
+    nth = lambda n: F.max(F.when(F.col("place") == n, own))
+    lessons = saved(holders.groupBy(*ld.KEY).agg(nth(1).alias("first"), nth(2).alias("next")), "traced-lessons")
+    traced = lambda rows, source: rows.select(*ld.KEY, f"{source}.student_name", f"{source}.source_file", f"{source}.position")
+    base = table.append(traced(lessons, "first"))
+
+    if undo is None:
+        counts = lessons.groupBy("first.source_file").agg(F.count("next").alias("kept")).orderBy(F.desc("kept"), "source_file")
+        row = counts.first()
+        undo = row and row.source_file
+    wrong = F.col("first.source_file") == F.lit(undo)
+    table.replace(traced(lessons.where(~wrong), "first").unionByName(traced(lessons.where(wrong & F.col("next").isNotNull()), "next")), base)
+    return lessons.where(wrong).select(*ld.KEY, F.col("first.student_name").alias("old_name"), F.col("next").isNotNull().alias("kept"),
+                                       "next.student_name", "next.source_file", "next.position")
+
+
+def currency_code_clashes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Currencies that the branch registers spell in several ways: the spelling that counts
+    (upper case), and the entries, lessons and revenue under each spelling.
+
+    The daily report over the registers, with one column per currency, is saved as CSV
+    under ``out_dir``."""
+    lesson = tables.lesson(spark, tables_dir)
+    register = tables.read_table(spark, tables_dir, tables.BRANCH_REGISTERS).select("student_id", "fee", "currency")
+    as_of = resolve_as_of(None, lesson)
+    rates = fx.rates_as_of(tables.rate_snapshots(spark, tables_dir), as_of)
+    sums = saved(rv.revenue_by_day_currency(lesson, register), "spelled-sums")
+    one_code = sums.withColumn("currency", F.upper("currency"))
+    csv_reports.write_report_csv(rv.daily_report(one_code, rates.q), out_dir or new_work_dir(spark, "register-report"))
+
+    entries = register.where("currency IS NOT NULL").groupBy(F.col("currency").alias("spelling")).agg(F.count(F.lit(1)).alias("entries"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("currency"))  # a few codes
+    clashes = entries.withColumn("currency", F.upper("spelling")).withColumn("spellings", spellings).where("spellings > 1")
+    totals = sums.groupBy(F.col("currency").alias("spelling")).agg(F.sum("lessons").alias("lessons"), F.sum("revenue").alias("revenue"))
+    return clashes.join(totals, "spelling", "left").select(
+        "currency", "spelling", "entries", F.coalesce("lessons", F.lit(0)).alias("lessons"), F.coalesce("revenue", F.lit(0)).cast(money.SUM_TYPE).alias("revenue"))

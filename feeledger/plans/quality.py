@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.operators import quality as qa
+from feeledger.plans.common import resolve_as_of
 from feeledger.sources import tables
 
 
@@ -47,3 +48,10 @@ def active_students_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_students_monthly_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct students with lessons, per month."""
     return qa.active_students_monthly_approx(tables.lesson(spark, tables_dir))
+
+
+def student_retention(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Of the students who began in a month, how many had lessons in each later month up to
+    that of ``as_of``."""
+    lesson = tables.lesson(spark, tables_dir)
+    return qa.retention(lesson, resolve_as_of(as_of, lesson))

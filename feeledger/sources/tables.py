@@ -16,6 +16,7 @@ DROP_FILES = "drop_files"
 WORKBOOK_ROWS = "workbook_rows"
 RATE_SNAPSHOTS = "rate_snapshots"
 STUDENT_FEE_LOG = "student_fee_log"
+BRANCH_REGISTERS = "branch_registers"
 
 
 def table_path(tables_dir: str, name: str) -> str:

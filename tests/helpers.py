@@ -11,7 +11,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["lesson", "students", "sheet_rows", "drop_files", "workbook_rows", "rate_snapshots", "student_fee_log"]
+TABLES = ["lesson", "students", "sheet_rows", "drop_files", "workbook_rows", "rate_snapshots", "student_fee_log", "branch_registers"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from feeledger.plans import loading, quality, rates, reference_sql, reference_sql_names, reports
+from feeledger.plans import loading, publishing, quality, rates, reference_sql, reference_sql_names, reports
 from tests.helpers import assert_same_rows, duckdb_rows
 
-MODULES = [reports, quality, rates, loading]
+MODULES = [reports, quality, rates, loading, publishing]
 
 
 def job(name):
