@@ -94,3 +94,11 @@ def test_cross_rates_pairs(spark):
     assert len(got) == 9
     assert got[("USD", "KRW")] == (1 / 2.0) * 1000
     assert got[("EUR", "EUR")] == 1.0 and got[("KRW", "USD")] == (1 / 1000) * 2.0
+
+
+def test_each_payload_is_parsed_once(spark):
+    """Choosing a snapshot reads the parsed payload many times but parses it no more often
+    than the check of a payload does."""
+    snapshots = spark.createDataFrame([(dt.datetime(2024, 1, 1), "{}")], "fetched_at timestamp, payload string")
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+    assert 0 < parses(fx.snapshot_as_of(snapshots, "2024-01-02")) <= parses(fx.check_snapshots(snapshots)) <= 5

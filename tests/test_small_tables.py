@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from feeledger.operators import quality as qa
 from feeledger.plans import loading, publishing, quality, rates, reports
 from feeledger.sinks import lesson_table
+from feeledger.sinks.versions import VersionedTable
 
 D = dt.date
 
@@ -138,3 +140,46 @@ def test_latest_rates_need_only_the_snapshots(spark, small, tmp_path):
     shutil.copytree(f"{small}/rate_snapshots.parquet", tmp_path / "rate_snapshots.parquet")
     assert rows(rates.latest_rates(spark, str(tmp_path)), "q_usd", "usd_to_krw") == [(4.0, 500.0)]
     assert rows(rates.latest_rates(spark, str(tmp_path), as_of="2024-01-31"), "q_usd", "usd_to_krw") == [(2.0, 500.0)]
+
+
+def test_a_wrong_file_is_taken_back(spark, small, tmp_path):
+    table = str(tmp_path / "lesson")
+    taken = publishing.undo_file_load(spark, small, table_path=table)  # new.csv: the workbook also holds one of its lessons
+    assert rows(taken, *taken.columns) == [
+        (1, D(2024, 2, 1), "regular", "Ana", False, None, None, None), (2, D(2024, 2, 1), "regular", "Ben", True, "Ben", "d/a.xlsx", 2)]
+    left = VersionedTable(spark, table).read("student_id bigint, source_file string")
+    assert rows(left, "student_id", "source_file") == [(1, "old.csv"), (2, "d/a.xlsx"), (3, "d/a.xlsx")]
+    assert publishing.undo_file_load(spark, small, "d/b.xlsx").isEmpty()  # a rejected file had added nothing
+
+
+def test_rejected_batches_name_their_failed_checks(spark, small):
+    found = loading.rejected_batches(spark, small)
+    assert rows(found, "source_file", "kind", "check", "failed", "rows_read") == [("d/b.xlsx", "workbook", "null_student_id", 1, 1)]
+
+
+def test_branches_see_their_own_revenue(spark, small, tmp_path):
+    folder = tmp_path / "tables"
+    shutil.copytree(small, folder)
+    spark.createDataFrame([(1, "sheets/north/a.csv"), (2, None), (3, "sheets/north/b.csv")], "arrival_order long, source_file string").write.parquet(str(folder / "lesson_source.parquet"))
+    found = reports.revenue_by_branch_month(spark, str(folder))
+    assert [tuple(row) for row in found.select("branch", "month", "currency", "lessons", "revenue", "amount_eur").orderBy("month", "currency").collect()] == [
+        ("north", D(2024, 1, 31), "EUR", 1, 30, 30.0), ("north", D(2024, 1, 31), "USD", 1, 10, 2.5), (None, D(2024, 2, 29), "USD", 1, 10, 2.5)]
+
+
+def test_spellings_of_a_currency_are_one_column(spark, small, tmp_path):
+    folder = tmp_path / "tables"
+    shutil.copytree(small, folder)
+    register = [(1, Decimal(10), "usd"), (1, Decimal(1), "USD"), (2, Decimal(30), "EUR"), (5, None, "Usd"), (2, Decimal(2), None), (2, Decimal(4), "gbp")]
+    spark.createDataFrame([(k, "north", *row) for k, row in enumerate(register)], "entry_id long, branch string, student_id long, fee decimal(18,2), currency string").write.parquet(
+        str(folder / "branch_registers.parquet"))
+    found = publishing.currency_code_clashes(spark, str(folder), str(tmp_path / "report"))
+    assert rows(found, *found.columns) == [("USD", "USD", 1, 2, 2), ("USD", "Usd", 1, 0, 0), ("USD", "usd", 1, 2, 20)]
+    report = spark.read.option("header", True).csv(str(tmp_path / "report"))
+    assert report.columns == ["lesson_date", "eur", "gbp", "krw", "rub", "usd", "total_eur", "total_krw"]
+    assert rows(report.select(F.sum("usd").alias("usd")), "usd") == [(22.0,)]
+
+
+def test_retention_counts_students_by_their_first_month(spark):
+    lessons = [(1, D(2024, 1, 5)), (1, D(2024, 1, 6)), (1, D(2024, 3, 1)), (2, D(2024, 1, 9)), (3, D(2024, 3, 2)), (3, D(2024, 5, 1)), (4, None)]
+    found = qa.retention(spark.createDataFrame(lessons, "student_id long, lesson_date date"), "2024-03-31")
+    assert rows(found, *found.columns) == [(D(2024, 1, 31), 0, 2, 2, 1.0), (D(2024, 1, 31), 1, 2, 0, 0.0), (D(2024, 1, 31), 2, 2, 1, 0.5), (D(2024, 3, 31), 0, 1, 1, 1.0)]

@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -62,3 +63,24 @@ def test_every_file_and_column_is_read(spark, tmp_path):
     assert got["a.xlsx"]["values"]["mood"] == "good" and got["a.xlsx"].sheet_row == 2
     assert got["b.xlsx"].header == HEADER and got["b.xlsx"].sheet_row is None
     assert got["c.xlsx"].header is None and "BadZipFile" in got["c.xlsx"].decode_error
+
+
+def test_archives_count_their_rows(spark, tmp_path):
+    drop(tmp_path, a__xlsx=workbook(HEADER, ["7", "2024-01-02", "regular", "Ana"], ["7", "45293", "regular", "Ana again"]), b__xlsx=workbook(HEADER, ["7.0", "2024.1.2", "regular", "Ana too"]))
+    table = new_work_dir(spark, "lesson-test")
+    found = publishing.load_archives(spark, str(tmp_path), table)
+    assert list(map(tuple, found.collect())) == [(7, dt.date(2024, 1, 2), "regular", "Ana", 3)]
+    assert publishing.load_archives(spark, str(tmp_path), table).isEmpty()
+
+
+def test_long_sheets_take_no_more_memory():
+    def peak(rows):
+        content = workbook(HEADER, *([str(k), "2024-01-02", "regular", "Ana"] for k in range(rows)))
+        tracemalloc.start()
+        header_row, header, count = workbooks.read_header(content)
+        assert sum(1 for _ in workbooks.data_rows(content, header_row, header)) == count == rows
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(40_000) < 2 * peak(4_000)
