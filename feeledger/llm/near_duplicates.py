@@ -4,11 +4,11 @@ Two texts are linked if the Jaccard similarity of their sets is at least 0.8.
 
 1. A sketch of :data:`HASHES` min-hash values stands for each distinct text; two
    texts share each value with a probability equal to their similarity.
-2. Chosen paths: each run splits the texts on a sampled value (on two, one time
-   in four, so that a similar pair stays together somewhere).  Buckets that are
-   still large are split again the same way, small ones are compared by brute
-   force on the sketches.  Runs repeat until a pair at the threshold is missed
-   with less than the accepted probability.
+2. Chosen paths: each run splits the texts on a sampled value.  Buckets too large
+   for a task are split again, on two values each time, so that a similar pair
+   stays together in one of the two.  Small ones are compared by brute force on
+   the sketches.  Runs repeat until a pair at the threshold is missed with less
+   than the accepted probability, even if its buckets are split again.
 3. Texts that hang together by these comparisons form a candidate group.  Each
    text is sent once to its group, where all pairs are compared exactly, on
    whole texts.  Groups too large for a task are compared in pairs of blocks.
@@ -36,14 +36,18 @@ from feeledger.llm.components import components
 
 SHINGLE = 5
 SIMILARITY = 0.8
-HASHES = 64
-#: Chance that a pair at the threshold is split in every run.
-MISSED = 1e-4
+#: So many that texts which share a template, half of their shingles, stay apart.
+HASHES = 192
+#: Chance that a pair at the threshold is split in every run, when buckets are
+#: split up to so many times more.
+MISSED, SPLITS = 1e-4, 3
 #: Sketches that agree in fewer values are not compared exactly: at the
 #: threshold, four standard deviations below the mean.
 AGREE = int(HASHES * SIMILARITY - 4 * math.sqrt(HASHES * SIMILARITY * (1 - SIMILARITY)))
-#: Texts that a task compares by their sketches in one matrix, and that a task takes at all.
-BRUTE_TEXTS, BUCKET_TEXTS = 400, 20_000
+#: Texts that a task compares by their sketches with all others at once, and that a task takes.
+BRUTE_TEXTS, BUCKET_TEXTS = 256, 10_000
+#: Values in which texts of a bucket must agree to be near copies that one of them can stand for.
+COPY_VALUES = 16
 #: Size of a block of texts that are compared exactly.
 BLOCK_TEXTS, BLOCK_CHARS = 1500, 12_000_000
 
@@ -61,8 +65,11 @@ def grown(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
-def runs_needed(similarity: float = SIMILARITY, missed: float = MISSED) -> int:
-    return math.ceil(math.log(missed) / math.log(1 - similarity))
+def runs_needed(similarity: float = SIMILARITY, missed: float = MISSED, splits: int = SPLITS) -> int:
+    """Runs after which a pair has met with the wanted certainty: in each it shares
+    the first value, then one of two at every further split."""
+    met = similarity * (1 - (1 - similarity) ** 2) ** splits
+    return math.ceil(math.log(missed) / math.log(1 - met))
 
 
 class Shingles:
@@ -101,16 +108,9 @@ def mix(*parts) -> np.ndarray:
     return value
 
 
-def chosen(path: int) -> list[int]:
-    """The sampled values on which a bucket is split: 1.25 on average."""
-    draw = int(mix(np.uint64(path), np.uint64(1)))
-    first = draw % HASHES
-    return [first] if draw >> 62 else [first, (first + 1 + (draw >> 8) % (HASHES - 1)) % HASHES]
-
-
 def sketch_texts(docs: DataFrame, missed: float = MISSED) -> DataFrame:
     """The sketch of each row's text and its bucket in each run."""
-    splits = [(run, place) for run in range(runs_needed(missed=missed)) for place in chosen(run)]
+    places = np.random.default_rng(7).permutation(HASHES)[:runs_needed(missed=missed)].tolist()
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
@@ -126,12 +126,12 @@ def sketch_texts(docs: DataFrame, missed: float = MISSED) -> DataFrame:
                 for k in range(HASHES):
                     mixed = short * ODD[k]
                     least[:, k] = np.minimum.reduceat(mixed ^ (mixed >> np.uint32(15)), begin)
-                buckets = np.column_stack([mix(run, place, least[:, place]) for run, place in splits])
+                buckets = np.column_stack([mix(place, least[:, place]) for place in places])
                 low = np.ascontiguousarray((least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8))
                 kept = part.take(pa.array(worded))
                 yield pa.RecordBatch.from_arrays(
                     [kept["doc_id"], kept["text_key"], kept["n_chars"], pa.array([row.tobytes() for row in low], pa.binary()),
-                     lists(np.full(len(worded), len(splits)), buckets.view(np.int64).ravel(), pa.int64())], ["doc_id", "text_key", "n_chars", "sketch", "buckets"])
+                     lists(np.full(len(worded), len(places)), buckets.view(np.int64).ravel(), pa.int64())], ["doc_id", "text_key", "n_chars", "sketch", "buckets"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.length("text").alias("n_chars"), "text")
     return keyed.where("text is not null").mapInArrow(sketches, SKETCHES)
@@ -150,24 +150,37 @@ def groups_of(near: np.ndarray) -> np.ndarray:
     return root
 
 
-def link_similar(sketches: np.ndarray, members: np.ndarray, path: int, links: list[tuple[np.ndarray, np.ndarray]]) -> None:
-    """Split a bucket until brute force can compare its sketches; collect a link
-    from each member to the first of those it hangs together with."""
-    if len(members) <= BRUTE_TEXTS:
-        own = sketches[members]
-        agree = np.zeros((len(own), len(own)), np.uint8)
-        for k in range(HASHES):
-            agree += own[:, None, k] == own[None, :, k]
-        root = groups_of(agree >= AGREE)
-        moved = np.flatnonzero(root != np.arange(len(root)))
-        links.append((members[moved], members[root[moved]]))
-        return
-    for place in chosen(path):
-        order = np.argsort(sketches[members, place], kind="stable")
-        starts, lengths = runs(sketches[members[order], place])
-        for start, length in zip(starts.tolist(), lengths.tolist()):
-            if length > 1:
-                link_similar(sketches, members[order[start:start + length]], int(mix(path, place, start)), links)
+def agreeing(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which sketches (rows) agree with which others (columns)."""
+    agree, columns = np.zeros((len(some), len(others)), np.uint8), np.ascontiguousarray(others.T)
+    for k in range(HASHES):
+        agree += some[:, k, None] == columns[k]
+    return agree >= AGREE
+
+
+def link_similar(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all texts of a bucket whose sketches agree.
+
+    Large groups of near copies are followed first, from a few seeds: whoever is
+    reached is compared only with those that are not.  The rest is compared in
+    blocks, each with all that come after it."""
+    rest, ends, roots = np.arange(len(sketches)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for _ in range(16 if len(rest) > BRUTE_TEXTS else 0):
+        seed, front, rest = rest[:1], rest[:1], rest[1:]
+        while len(front) and len(rest):
+            near = agreeing(sketches[front[:BRUTE_TEXTS]], sketches[rest]).any(0)
+            ends.append(rest[near])
+            roots.append(np.repeat(seed, near.sum()))
+            front, rest = np.concatenate((front[BRUTE_TEXTS:], rest[near])), rest[~near]
+    while len(rest):
+        block, near = rest[:BRUTE_TEXTS], agreeing(sketches[rest[:BRUTE_TEXTS]], sketches[rest])
+        reach = near.astype(np.float32)
+        later = np.flatnonzero(near[:, len(block):].any(0)) + len(block)
+        ends += [block, rest[later]]  # texts of the block that reach the same text belong together
+        roots += [block[groups_of(reach @ reach.T > 0)], block[near[:, later].argmax(0)]]
+        rest = rest[len(block):]
+    one, two = np.concatenate(ends), np.concatenate(roots)
+    return one[one != two], two[one != two]
 
 
 def candidate_links(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
@@ -188,7 +201,8 @@ def candidate_links(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataF
         close = (sketches[one] == sketches[two]).sum(1) >= AGREE
         links.append((one[close], two[close]))
         for start, length in zip(starts[lengths > 2].tolist(), lengths[lengths > 2].tolist()):
-            link_similar(sketches, order[start:start + length], int(buckets[order[start]]) & (2**63 - 1), links)
+            bucket = order[start:start + length]
+            links.append(tuple(bucket[side] for side in link_similar(sketches[bucket])))
         ends = np.column_stack([np.concatenate(side) for side in zip(*links)])
         pairs = np.unique(np.sort(keys[ends], axis=1), axis=0) if len(ends) else keys[ends]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -204,11 +218,19 @@ def candidate_links(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataF
         if (largest or 0) <= bucket_texts:
             return found
         level += 1
-        # One value each: a group of near copies shrinks slowly, and its rows must
-        # not multiply meanwhile.  Its members meet in the other runs' buckets too.
-        place = F.pmod(F.xxhash64("bucket", F.lit(level)), F.lit(HASHES)).cast("int").alias("place")
-        split = sized.where(F.col("size") > bucket_texts).select("bucket", "text_key", "sketch", place)
-        open_rows = stored(split.select(F.xxhash64("bucket", "place", F.expr("substring(sketch, place + 1, 1)")).alias("bucket"), "text_key", "sketch"), "bucket-split")
+        # Near copies would stay together at every split while their rows multiply.
+        # Those that share a stretch of the sketch, and a third of the rest in stretches
+        # of eight, are linked, and one of them goes on.
+        place = lambda salt, size: F.pmod(F.xxhash64("bucket", F.lit(level), F.lit(salt)), F.lit(size)).cast("int")
+        large = sized.where(F.col("size") > bucket_texts).select(
+            "bucket", "text_key", "sketch", F.col("sketch").substr(place(0, HASHES - COPY_VALUES) + 1, F.lit(COPY_VALUES)).alias("stretch"))
+        ones = large.groupBy("bucket", "stretch").agg(F.min("text_key").alias("first"), F.min_by("sketch", "text_key").alias("other"))
+        alike = sum((F.col("sketch").substr(k, 8) == F.col("other").substr(k, 8)).cast("int") for k in range(1, HASHES, 8))
+        large = stored(large.join(grown(ones), ["bucket", "stretch"]).select(
+            "bucket", "text_key", "sketch", "first", ((F.col("text_key") != F.col("first")) & (alike >= HASHES // 24)).alias("copy")), "bucket-copies")
+        found = found.unionByName(large.where("copy").select(F.col("text_key").alias("a"), F.col("first").alias("b")))
+        values = [F.xxhash64("bucket", at, F.col("sketch").substr(at + 1, F.lit(1))) for at in (place(1, HASHES), place(2, HASHES))]
+        open_rows = stored(large.where("not copy").select(F.explode(F.array_distinct(F.array(*values))).alias("bucket"), "text_key", "sketch"), "bucket-split")
 
 
 def common_shingles(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:

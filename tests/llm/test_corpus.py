@@ -80,6 +80,42 @@ def test_large_buckets_are_split_and_blocks_meet(spark, monkeypatch):
     assert len(components.components(split).select("root").distinct().collect()) == 1
 
 
+def test_pairs_at_the_threshold_meet_in_buckets_that_are_split_again(spark):
+    """Texts of one template share half of their shingles: their buckets are large,
+    but only the planted pairs, at a similarity just over the threshold, hang together."""
+    template, rows = prose(77, 204), []
+    for k in range(600):
+        own = prose(1000 + k, 100)
+        text = f"{template} {own}"
+        rows += [(2 * k, text), (2 * k + 1, changed(text, *range(220, 220 + 6 * 6, 6)) if k < 300 else prose(9000 + k, 50))]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (text.split() for _, text in rows)]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert 0.8 <= min(alike(2 * k, 2 * k + 1) for k in range(300)) < 0.85 and 0.45 < alike(0, 2) < 0.55
+    sketches = near_duplicates.sketch_texts(spark.createDataFrame(rows, "doc_id long, text string")).cache()
+    keys = {r.text_key: r.doc_id for r in sketches.collect()}
+    for size in (10_000, 150):
+        links = near_duplicates.candidate_links(sketches, bucket_texts=size)
+        groups = collections.defaultdict(set)
+        for r in components.components(links).collect():
+            groups[r.root] |= {keys[r.root], keys[r.node]}
+        found = {tuple(sorted(group)) for group in groups.values()}
+        assert {(2 * k, 2 * k + 1) for k in range(300)} == found
+
+
+def test_sketches_that_agree_are_connected(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BRUTE_TEXTS", 8)
+    rng = np.random.default_rng(2)
+    sketches = rng.integers(0, 256, (90, near_duplicates.HASHES), dtype=np.uint8)
+    for k in range(1, 90):  # chains: each is near the one before, not the one before that
+        if k % 9:
+            sketches[k] = np.where(rng.random(near_duplicates.HASHES) < 0.8, sketches[k - 1], sketches[k])
+    sketches = sketches[order := rng.permutation(90)]
+    near = (sketches[:, None] == sketches[None]).sum(2) >= near_duplicates.AGREE
+    graph = np.eye(90, dtype=bool)
+    graph[near_duplicates.link_similar(sketches)] = True
+    assert (near_duplicates.groups_of(graph | graph.T) == near_duplicates.groups_of(near)).all()
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(50, 51), (7, 7)], "a long, b long")
     assert {tuple(r) for r in components.components(links).collect()} == {(k, 0) for k in range(1, 21)} | {(51, 50)}
