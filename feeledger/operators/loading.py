@@ -10,6 +10,10 @@ files costs one row per map task) and one NULL-safe anti-join against the
 stored keys.  The candidates are written to the shared folder first, so Spark
 knows how few they are: it broadcasts them to the stored lessons of their dates,
 and a nightly load does not shuffle the lesson history.
+
+The lesson table keeps a hash of each row's key, with a Bloom filter for each part
+of a file.  A load of few lessons asks for their hashes, so back-dated lessons do not
+make it read all that is stored since their dates.
 """
 
 from __future__ import annotations
@@ -28,6 +32,12 @@ LESSON_COLUMNS = ["student_id", "lesson_date", "lesson_type", "student_name"]
 CANDIDATE_COLUMNS = [*LESSON_COLUMNS, "source_file", "position", "phase", "batch_time"]
 ORDER = ["phase", "batch_time", "source_file", "position"]
 
+#: Column of the stored lesson table that holds the hash of the key.
+KEY_HASH = "lesson_key"
+#: Loads of up to so many lessons look for their keys by hash.  The hashes go into the
+#: scan's filter, and each adds to the chance that a Bloom filter lets a part pass.
+KEYS_ASKED = 2_000
+
 SHEET_PHASE = 0
 WORKBOOK_PHASE = 1
 
@@ -110,12 +120,24 @@ def null_safe(left: str, right: str, key=KEY) -> Column:
     return cond
 
 
+def key_hash() -> Column:
+    """Equal for equal keys; NULL equals NULL."""
+    return F.xxhash64(*KEY).alias(KEY_HASH)
+
+
+def possibly_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored lessons that can share a key with a candidate: those of the
+    candidates' dates and, if the candidates are few, of their key hashes."""
+    first, last, count = candidates.agg(F.min("lesson_date"), F.max("lesson_date"), F.count(F.lit(1))).first()
+    if KEY_HASH in stored.columns and count <= KEYS_ASKED:
+        stored = stored.where(F.col(KEY_HASH).isin([row[0] for row in candidates.select(key_hash()).distinct().collect()]))
+    return stored.where(F.col("lesson_date").between(F.lit(first), F.lit(last)) | F.col("lesson_date").isNull())
+
+
 def not_stored(candidates: DataFrame, stored: DataFrame, key=KEY) -> DataFrame:
-    """Candidates whose key no stored row has (NULL-safe comparison).  Only
-    stored lessons within the candidates' dates are read."""
+    """Candidates whose key no stored row has (NULL-safe comparison)."""
     candidates = saved(candidates, "load-candidates")
-    first, last = candidates.agg(F.min("lesson_date"), F.max("lesson_date")).first()
-    stored = stored.where(F.col("lesson_date").between(F.lit(first), F.lit(last)) | F.col("lesson_date").isNull())
+    stored = possibly_stored(candidates, stored)
     wanted = candidates.select(*key).alias("_w")
     relevant = stored.select(*key).alias("_s").join(wanted, null_safe("_s", "_w", key), "left_semi")
     return candidates.alias("_c").join(relevant.alias("_r"), null_safe("_c", "_r", key), "left_anti")

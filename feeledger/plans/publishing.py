@@ -176,7 +176,7 @@ def undo_file_load(spark: SparkSession, tables_dir: str, undo: str | None = None
     holders = holders.withColumn("place", place).where("place <= 2")
     nth = lambda n: F.max(F.when(F.col("place") == n, own))
     lessons = saved(holders.groupBy(*ld.KEY).agg(nth(1).alias("first"), nth(2).alias("next")), "traced-lessons")
-    traced = lambda rows, source: rows.select(*ld.KEY, f"{source}.student_name", f"{source}.source_file", f"{source}.position")
+    traced = lambda rows, source: rows.select(*ld.KEY, ld.key_hash(), f"{source}.student_name", f"{source}.source_file", f"{source}.position")
     base = table.append(traced(lessons, "first"))
 
     if undo is None:

@@ -31,7 +31,7 @@ def _load_batch(spark: SparkSession, candidates: DataFrame, batch_id: int, table
                 added_log: str) -> None:
     part = f"{added_log.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(spark, f"{part}/_SUCCESS"):  # else the write was cut short
-        stored = lesson_table.read_lessons(spark, table_path)
+        stored, _ = lesson_table.open_lessons(spark, table_path)
         ld.new_lessons(candidates, stored).write.mode("overwrite").parquet(part)
     logged = spark.read.parquet(part)
     stored, base = lesson_table.open_lessons(spark, table_path)
