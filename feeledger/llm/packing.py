@@ -31,6 +31,9 @@ ROW_TOKENS = 2048
 #: A group is packed when it holds so many tokens.
 GROUP_TOKENS = 4_000_000
 
+#: Arrays of a set of files, in the order in which they are published.
+KINDS = ["pieces", "cu_seqlens", "resets", "doc_ids", "doc_known", "doc_offsets", "ids"]
+
 PACKED = ("ids binary, n_tokens int, cu_seqlens array<int>, resets array<int>, doc_ids array<long>, doc_offsets array<int>")
 
 
@@ -141,8 +144,11 @@ def write_matrices(packed: DataFrame, path: str, row_tokens: int = ROW_TOKENS) -
     ``*.cu_seqlens.npy`` and ``*.resets.npy`` (flat, with ``*.pieces.npy`` texts
     per row), and for each text its document (``*.doc_ids.npy``; null where
     ``*.doc_known.npy`` is false) and ``*.doc_offsets.npy``.  Returns one row per
-    set of files; a run may leave files that its result does not name, from tasks
-    that were lost."""
+    set of files.
+
+    Files have names with a dot in front until all are written, so that those of
+    tasks that were lost and run again are never taken for training rows.  The matrix of a set
+    gets its name last."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(path)
@@ -156,11 +162,21 @@ def write_matrices(packed: DataFrame, path: str, row_tokens: int = ROW_TOKENS) -
                           "doc_ids": owners.fill_null(0).to_numpy(), "doc_known": owners.is_valid().to_numpy(zero_copy_only=False), "doc_offsets": flat("doc_offsets")}
                 for kind, values in arrays.items():
                     np.save(buffer := io.BytesIO(), values)
-                    with system.open_output_stream(f"{root}/{name}.{kind}.npy") as out:
+                    with system.open_output_stream(f"{root}/.{name}.{kind}.npy") as out:
                         out.write(buffer.getvalue())
                 yield pa.RecordBatch.from_pydict({"name": [name], "n_rows": [len(batch)], "n_tokens": [int(batch["n_tokens"].to_numpy().sum())]})
 
-    return packed.mapInArrow(write, "name string, n_rows long, n_tokens long")
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(path)
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                for kind in KINDS:
+                    if system.get_file_info(f"{root}/.{name}.{kind}.npy").type == fs.FileType.File:  # else an earlier attempt has moved it
+                        system.move(f"{root}/.{name}.{kind}.npy", f"{root}/{name}.{kind}.npy")
+            yield batch
+
+    columns = "name string, n_rows long, n_tokens long"
+    return stored(stored(packed.mapInArrow(write, columns), "written-files").mapInArrow(publish, columns), "packed-files")
 
 
 def read_matrices(files: DataFrame, path: str) -> DataFrame:
@@ -190,5 +206,5 @@ def packed_documents(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     """The corpus as packed training rows, written as numpy files to the shared
     folder and read from there."""
     path = new_work_dir(spark, "packed-matrices")
-    files = stored(write_matrices(pack_documents(read_documents(spark, tables_dir), read_file(RANK_FILE, vocabulary)), path), "packed-files")
+    files = write_matrices(pack_documents(read_documents(spark, tables_dir), read_file(RANK_FILE, vocabulary)), path)
     return read_matrices(files.repartition(max(1, files.count()), "name"), path)

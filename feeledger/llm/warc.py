@@ -7,7 +7,9 @@ Writing puts one record per row into files that become visible together at the
 end, so that tasks that are lost and run again leave nothing twice.
 
 Records whose payload was stored before are written as revisits: headers that
-refer to the response with the same payload.
+refer to the response with the same payload.  Rows that occur twice are written
+twice.  Payloads of any length are one record, held in memory while it is written
+or asked for.
 """
 
 from __future__ import annotations
@@ -111,7 +113,9 @@ def read_records(stream, wanted: list[tuple[str, Callable]], payloads: bool) ->
                 block.append(stream.readline())
             left -= sum(map(len, block))
             fields = dict(line.lower().split(b":", 1) for line in block[1:-1] if b":" in line)
-            size = int(fields.get(b"content-length", left))
+            size, declared = left, fields.get(b"content-length", b"").strip()
+            if row["record_type"] == "revisit":  # its payload is elsewhere; servers' own figures are often wrong
+                size = int(declared) if declared.isdigit() else None
         if payloads and row["record_type"] != "revisit":
             payload = stream.read(left)
         else:
