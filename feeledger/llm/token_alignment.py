@@ -34,8 +34,10 @@ from feeledger.llm.common import Numbered, documents, gathered, lists, stored
 from feeledger.llm.tokens import RANK_FILE, encoding, read_file
 
 PIECE_FILE = "piece_bpe_32k.model"
-#: No token of either vocabulary reaches from a word into the space after it.
-WORD_EDGE = re.compile(r"(?<=\S)(?= )")
+#: No token of either vocabulary reaches from a word into the space after it.  A single
+#: space that ends the text stays with the last word: alone, it would be an empty text
+#: to the second vocabulary, which gives no token for it.
+WORD_EDGE = re.compile(r"(?<=\S)(?= )(?! \Z)")
 #: Texts are aligned in blocks of about so many characters.
 BLOCK_CHARS = 2_000_000
 #: Words and tokens that a worker remembers before it starts anew.

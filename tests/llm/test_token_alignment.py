@@ -16,7 +16,8 @@ from feeledger.llm.tokens import RANK_FILE, encoding, read_file
 
 TEXTS = [(1, "The quick brown fox isn't here,  is it?"), (2, None), (3, ""), (4, "   \n\t "), (5, "one\n\n  two\t three \n"), (6, "é漢字 \U0001f600\U0001f468‍\U0001f469 ñandú 12345.678"),
          (7, "a ▁ b"), (8, "<|endoftext|> and <s> are plain text"), (None, "The quick brown fox"), (9, "copy of a copy"), (9, "copy of a copy"), (10, "".join(random.Random(3).choices("abcXYZ0189", k=30_000))),
-         (11, "\x1c\x85\xa0 odd white space \x00 null"), (12, "aaaa" * 2000), (13, "!?" * 900 + " end")]
+         (11, "\x1c\x85\xa0 odd white space \x00 null"), (12, "aaaa" * 2000), (13, "!?" * 900 + " end"),
+         (14, "ends with a space "), (15, "ends with two  "), (16, " "), (17, "a "), (18, "line end \n"), (19, "▁ ")]
 
 
 @pytest.fixture(scope="module")
