@@ -40,8 +40,11 @@ PIECE_FILE = "piece_bpe_32k.model"
 WORD_EDGE = re.compile(r"(?<=\S)(?= )(?! \Z)")
 #: Texts are aligned in blocks of about so many characters.
 BLOCK_CHARS = 2_000_000
+#: A Parquet reader holds thousands of rows of a file at once, and a block is a row of
+#: several megabytes, so a file gets only so many.
+FILE_BLOCKS = 8
 #: Words and tokens that a worker remembers before it starts anew.
-REMEMBERED_WORDS, REMEMBERED_TOKENS = 400_000, 8_000_000
+REMEMBERED_WORDS, REMEMBERED_TOKENS = 200_000, 4_000_000
 #: Groups with more links than this are counted by their distinct ids.
 LARGE_GROUP = 4096
 
@@ -301,7 +304,7 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
 
     Pairs are looked up once per block of texts, so a pair that every document holds
     is one row per block and no key of the join is larger than another."""
-    made = stored(linked_blocks(docs, ranks, model), "linked-blocks")
+    made = stored(linked_blocks(docs, ranks, model), "linked-blocks", maxRecordsPerFile=FILE_BLOCKS)
     size_b = sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
     held = made.select("block", F.posexplode(F.arrays_zip("pair", "n_documents")).alias("place", "p")).select("block", "place", "p.pair", "p.n_documents")
     counts = pair_counts(held, size_b)

@@ -10,8 +10,9 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from feeledger.llm import token_alignment as ta
+from feeledger.llm import common, token_alignment as ta
 from feeledger.llm.tokens import RANK_FILE, encoding, read_file
 
 TEXTS = [(1, "The quick brown fox isn't here,  is it?"), (2, None), (3, ""), (4, "   \n\t "), (5, "one\n\n  two\t three \n"), (6, "é漢字 \U0001f600\U0001f468‍\U0001f469 ñandú 12345.678"),
@@ -60,6 +61,26 @@ def test_documents_match_shared_offsets(spark, files):
     assert sorted(found, key=order) == sorted(by_sets(TEXTS, files), key=order)
 
 
+def test_files_hold_few_blocks(spark, files, monkeypatch):
+    sizes, batch_rows = [], "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def stored(df, label, **options):
+        made = common.stored(df, label, **options)
+        if label == "linked-blocks":
+            sizes.extend(row["count"] for row in made.groupBy(F.input_file_name()).count().collect())
+        return made
+
+    monkeypatch.setattr(ta, "stored", stored)
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(30)], "doc_id long, text string").coalesce(1)
+    usual = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, 1)  # a block ends with its batch
+    try:
+        assert ta.align_tokens(docs, *files).count() == sum(sizes) == 30
+    finally:
+        spark.conf.set(batch_rows, usual)
+    assert max(sizes) <= ta.FILE_BLOCKS
+
+
 def test_groups_give_the_tokens_back(spark, files):
     docs = spark.createDataFrame(TEXTS[:1], "doc_id long, text string")
     row = ta.token_groups(docs, *files).first()
