@@ -7,6 +7,8 @@ import tracemalloc
 import zipfile
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+
 from feeledger.plans import publishing
 from feeledger.session import new_work_dir
 from feeledger.sinks import lesson_table
@@ -84,3 +86,15 @@ def test_long_sheets_take_no_more_memory():
         return most
 
     assert peak(40_000) < 2 * peak(4_000)
+
+
+def test_a_sheet_is_read_once(monkeypatch):
+    content = workbook([*HEADER, "room", "room"], ["7", "2024-01-02", "regular", "Ana", "", "R1"], *[["8"]] * 20)
+    read, sheet_rows = [], workbooks.sheet_rows
+    monkeypatch.setattr(workbooks, "sheet_rows", lambda c: read.append(c) or sheet_rows(c))
+    monkeypatch.setattr(workbooks, "FRAME_ROWS", 4)
+    batch = pa.RecordBatch.from_pylist([{"path": "a.xlsx", "modificationTime": dt.datetime(2024, 1, 2), "content": content}])
+    rows = pa.Table.from_batches(workbooks._decode_partition([batch])).to_pylist()
+    assert read == [content]
+    assert [row["sheet_row"] for row in rows] == [None, *range(2, 23)] and {row["data_rows"] for row in rows} == {21}
+    assert rows[0]["values"] is None and dict(rows[1]["values"])["room"] == "" and rows[2]["values"] == [("student_id", "8")]
