@@ -34,8 +34,12 @@ RATES_SCHEMA = "fetched_at timestamp, payload string, q_usd double, q_rub double
 def daily_revenue_stream(spark: SparkSession, lessons: DataFrame, students: DataFrame, sums_path: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stateful per-day revenue stream over a stream of lesson rows; the
-    sums are kept at ``sums_path``."""
-    priced = rv.priced_lessons(lessons, students)
+    sums are kept at ``sums_path``.
+
+    A group account can hold a large share of all lessons, and streams do not split such
+    joins.  So each task keeps its students in a hash table and lets the lessons pass,
+    where a merge join would sort all lessons of the account in one task."""
+    priced = rv.priced_lessons(lessons, students.hint("shuffle_hash"))
     sums = priced.groupBy("lesson_date", "currency").agg(
         F.sum("fee").cast(money.SUM_TYPE).alias("revenue"),
         F.count(F.lit(1)).alias("lessons"))

@@ -7,6 +7,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from feeledger.sinks import lesson_table
 from feeledger.streaming import ingest, revenue
@@ -83,3 +84,24 @@ def test_rates_restart_over_a_state_that_was_cut_short(spark, tmp_path):
     assert follow() == [2.0]
     arrive(spark, inbox, "older", [(NIGHT - dt.timedelta(days=30), payload(3.0))], PAYLOADS, days_old=30)
     assert follow() == [2.0]  # an older snapshot never replaces a newer one
+
+
+def test_lessons_of_one_account_are_not_sorted_for_their_prices(spark, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    day = dt.date(2024, 2, 1)
+    arrive(spark, inbox, "lessons", [(7, day), (7, day), (8, day), (9, None), (None, day)], "student_id bigint, lesson_date date")
+    students = spark.createDataFrame([(7, 1000, "KRW"), (7, 5, "EUR"), (8, None, "EUR")], "student_id bigint, fee int, currency string")
+    students = students.withColumn("fee", F.col("fee").cast("decimal(12,2)"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many students
+    try:
+        lessons = open_table_stream(spark, str(inbox), spark.createDataFrame([], "student_id bigint, lesson_date date").schema)
+        query = revenue.daily_revenue_stream(spark, lessons, students, str(tmp_path / "sums"), str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        query.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(tuple, revenue.current_daily_revenue(spark, str(tmp_path / "sums")).collect())) == [(day, "EUR", 10, 3), (day, "KRW", 2000, 2)]
