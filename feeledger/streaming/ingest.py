@@ -30,12 +30,15 @@ ORDER = ["phase", "batch_time", "source_file", "position"]
 def _load_batch(spark: SparkSession, candidates: DataFrame, batch_id: int, table_path: str,
                 added_log: str) -> None:
     part = f"{added_log.rstrip('/')}/batch_id={batch_id}"
+    checked = None
     if not path_exists(spark, f"{part}/_SUCCESS"):  # else the write was cut short
-        stored, _ = lesson_table.open_lessons(spark, table_path)
+        stored, checked = lesson_table.open_lessons(spark, table_path)
         ld.new_lessons(candidates, stored).write.mode("overwrite").parquet(part)
-    logged = spark.read.parquet(part)
+    logged = spark.read.schema(candidates.select(*ld.CANDIDATE_COLUMNS).schema).parquet(part)
     stored, base = lesson_table.open_lessons(spark, table_path)
-    lesson_table.append_lessons(spark, ld.not_stored(logged, stored), table_path, ORDER, base=base)
+    if base != checked:  # a replayed batch, or another load came between
+        logged = ld.not_stored(logged, stored)
+    lesson_table.append_lessons(spark, logged, table_path, ORDER, base=base)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -105,3 +105,15 @@ def test_lessons_of_one_account_are_not_sorted_for_their_prices(spark, tmp_path,
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert sorted(map(tuple, revenue.current_daily_revenue(spark, str(tmp_path / "sums")).collect())) == [(day, "EUR", 10, 3), (day, "KRW", 2000, 2)]
+
+
+def test_a_load_is_checked_again_only_when_it_is_replayed(spark, sheets, monkeypatch):
+    inbox, _, load = sheets
+    checks, not_stored = [], ingest.ld.not_stored
+    monkeypatch.setattr(ingest.ld, "not_stored", lambda *args: checks.append(args) or not_stored(*args))
+    arrive(spark, inbox, "new", export("new.csv", "1", "2"), SHEETS)
+    assert load() == [[1, 2], [1, 2]] and len(checks) == 1
+    commits = inbox.parent / "checkpoint" / "commits"
+    for file in [commits / "0", commits / ".0.crc"]:  # as if the run had ended before the batch was done
+        file.unlink(missing_ok=True)
+    assert load() == [[1, 2], [1, 2]] and len(checks) == 2
