@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feeledger.operators import loading as ld, validation as checks
+from feeledger.session import stored as saved
 from feeledger.sinks import lesson_table
 from feeledger.streaming.paths import path_exists
 
@@ -72,13 +73,13 @@ def workbook_stream(spark: SparkSession, listing: DataFrame, workbook_rows: Data
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = saved(batch, "listed-workbooks")
         rows = workbook_rows.join(batch.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+        rows = saved(rows.select("source_file", "sheet_row", *checks.REQUIRED_COLUMNS), "workbooks-of-batch")  # of all rows, read once
         rejected = checks.batch_violations(batch, rows).withColumn("batch_id", F.lit(batch_id))
         rejected.write.mode("overwrite").parquet(f"{rejected_log.rstrip('/')}/batch_id={batch_id}")
         candidates = ld.workbook_candidates(batch, rows)
         _load_batch(spark, candidates, batch_id, table_path, added_log)
-        batch.unpersist()
 
     return _start(listing, handle, checkpoint, available_now)
 

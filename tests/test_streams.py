@@ -117,3 +117,25 @@ def test_a_load_is_checked_again_only_when_it_is_replayed(spark, sheets, monkeyp
     for file in [commits / "0", commits / ".0.crc"]:  # as if the run had ended before the batch was done
         file.unlink(missing_ok=True)
     assert load() == [[1, 2], [1, 2]] and len(checks) == 2
+
+
+def test_each_step_reads_the_workbook_rows_once(spark, tmp_path):
+    inbox, table, read = tmp_path / "inbox", str(tmp_path / "lesson"), spark.sparkContext.accumulator(0)
+    inbox.mkdir()
+    lesson_table.copy_table(spark, spark.createDataFrame([], lesson_table.TABLE_SCHEMA), table)
+    listing = "path string, modification_time timestamp, length bigint, header array<string>"
+    header = ["student_id", "lesson_date", "lesson_type", "student_name"]
+    arrive(spark, inbox, "listing", [("a/1.xlsx", NIGHT, 1, header), ("a/2.xlsx", NIGHT, 1, header)], listing)
+    cells = [("a/1.xlsx", 2, "1", "2024-02-01", "regular", "Ana"), ("a/1.xlsx", 3, "2", "2024-02-01", "regular", "Ben"), ("a/2.xlsx", 2, "3", "no date", "regular", "Cleo")]
+    rows = spark.createDataFrame(cells, "source_file string, sheet_row int, student_id string, lesson_date string, lesson_type string, student_name string")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    files = open_table_stream(spark, str(inbox), spark.createDataFrame([], listing).schema)
+    ingest.workbook_stream(spark, files, rows.mapInArrow(counted, rows.schema), table, str(tmp_path / "added"), str(tmp_path / "rejected"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r.student_id for r in ingest.read_added(spark, str(tmp_path / "added")).collect()) == [1, 2]
+    assert [(r.path, r.check) for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == [("a/2.xlsx", "bad_date")]
+    assert read.value == len(cells)
