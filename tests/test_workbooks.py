@@ -5,9 +5,11 @@ import io
 import os
 import tracemalloc
 import zipfile
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pytest
 
 from feeledger.plans import publishing
 from feeledger.session import new_work_dir
@@ -98,3 +100,33 @@ def test_a_sheet_is_read_once(monkeypatch):
     assert read == [content]
     assert [row["sheet_row"] for row in rows] == [None, *range(2, 23)] and {row["data_rows"] for row in rows} == {21}
     assert rows[0]["values"] is None and dict(rows[1]["values"])["room"] == "" and rows[2]["values"] == [("student_id", "8")]
+
+
+def test_plain_rows_are_read_as_the_xml_parser_reads_them():
+    content = workbook([*HEADER, "room"], ["7", "2024-01-02", "Q&A <\"b\">", "Ana 이", ""], [], ["8"])
+    with zipfile.ZipFile(io.BytesIO(content)) as pkg:
+        sheet = pkg.read("xl/worksheets/sheet1.xml").partition(b"<sheetData>")[2].partition(b"</sheetData>")[0]
+    rows = workbooks.plain_rows(sheet, 0, [])
+    assert rows == list(workbooks.sheet_rows(content)) and rows[1][1][2] == 'Q&A <"b">' and rows[3] == (4, {0: "8"})
+    numbers = b'<row r="5" spans="1:4"><c r="B5" s="1" t="s"><v>1</v></c><c r="C5"/><c r="D5" t="b"><v>1</v></c><c r="E5"><v>2.50</v></c></row>'
+    assert workbooks.plain_rows(numbers, 0, ["a", "b"]) == [(5, {1: "b", 2: None, 3: "TRUE", 4: "2.50"})]
+    for other in (sheet + b"<!-- a remark --><row></row>", sheet.replace(b"Ana", b"&#65;na"), sheet.replace(b"Ana", b"A\xffna"), sheet.replace(b"</c>", b"", 1)):
+        assert workbooks.plain_rows(other, 0, []) is None
+
+
+def test_remarks_and_damage_between_plain_rows_are_seen(monkeypatch):
+    monkeypatch.setattr(workbooks, "READ_BYTES", 300)  # many pieces
+    content = workbook(HEADER, *([str(k), "2024-01-02", "regular", "Ana"] for k in range(30)))
+
+    def changed(old, new):
+        with zipfile.ZipFile(io.BytesIO(content)) as pkg, zipfile.ZipFile(package := io.BytesIO(), "w") as out:
+            for name in pkg.namelist():
+                out.writestr(name, pkg.read(name).replace(old, new) if "sheet1" in name else pkg.read(name))
+        return package.getvalue()
+
+    rows = list(workbooks.sheet_rows(content))
+    assert [number for number, _ in rows] == list(range(1, 32))
+    assert list(workbooks.sheet_rows(changed(b"<t>20</t>", b"<t>2<!-- a remark -->0</t>"))) == rows
+    for damage in (b"</sheetData>", b""), (b"<t>20</t>", b"<t>20"):  # made up for the test
+        with pytest.raises(ElementTree.ParseError):
+            list(workbooks.sheet_rows(changed(*damage)))
