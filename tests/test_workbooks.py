@@ -11,6 +11,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pytest
 
+from feeledger.operators import loading, validation
 from feeledger.plans import publishing
 from feeledger.session import new_work_dir
 from feeledger.sinks import lesson_table
@@ -130,3 +131,47 @@ def test_remarks_and_damage_between_plain_rows_are_seen(monkeypatch):
     for damage in (b"</sheetData>", b""), (b"<t>20</t>", b"<t>20"):  # made up for the test
         with pytest.raises(ElementTree.ParseError):
             list(workbooks.sheet_rows(changed(*damage)))
+
+
+def columns_of(content, names):
+    header, count = workbooks.read_columns(content, names, kept := io.BytesIO())
+    rows = pa.Table.from_batches(workbooks._kept_rows(kept)).to_pylist()
+    assert len(rows) == count
+    return header, rows
+
+
+def test_columns_are_read_as_rows_are(monkeypatch):
+    cells = ('<row r="3"><c r="B3" s="1" t="s"><v>1</v></c><c r="C3"/><c r="D3" t="b"><v>1</v></c><c r="AA3"><v>2.50</v></c></row>'
+             '<row r="5"><c r="A5" t="str"><v>&lt;a&amp;lt;</v></c><c r="B5" t="inlineStr"><is><t>x > y</t></is></c><c r="D5"><v></v></c></row><row r="1048576"></row>').encode()
+    by_row, by_column = workbooks.plain_rows(cells, 0, ["a", "b"]), workbooks.plain_columns(cells, 0, ["a", "b"])
+    assert by_column.numbers.tolist() == [number for number, _ in by_row] and [by_column.cells(k) for k in range(3)] == [row for _, row in by_row]
+
+    names = [*HEADER, "room", "absent"]
+    content = workbook([*HEADER, "room", "room"], ["7", "2024-01-02", "Q&A <\"b\">", "Ana 이", "", "R1"], [], *([str(k), "2024-01-02"] for k in range(40)))
+    for size in (workbooks.READ_BYTES, 300):  # one piece, many pieces
+        monkeypatch.setattr(workbooks, "READ_BYTES", size)
+        header_row, header, _ = workbooks.read_header(content)
+        expected = [{"sheet_row": number} | {name: values.get(name) for name in names} for number, values in workbooks.data_rows(content, header_row, header)]
+        assert columns_of(content, names) == (header, expected) and expected[0]["room"] == ""
+
+
+def test_a_header_below_its_rows_is_found(monkeypatch):
+    monkeypatch.setattr(workbooks, "READ_BYTES", 200)
+    content = workbook(["7", "Ana"], ["8", "Ben"], ["9", "Cleo"], ["student_id", "student_name"])
+    with zipfile.ZipFile(io.BytesIO(content)) as pkg, zipfile.ZipFile(package := io.BytesIO(), "w") as out:
+        for name in pkg.namelist():
+            lines = pkg.read(name).split(b"<row>")
+            out.writestr(name, lines[0] + b"".join(b'<row r="%d">' % number + line for number, line in zip((2, 3, 4, 1), lines[1:])))
+    assert columns_of(package.getvalue(), ["student_name"]) == (
+        ["student_id", "student_name"], [{"sheet_row": 2, "student_name": "Ana"}, {"sheet_row": 3, "student_name": "Ben"}, {"sheet_row": 4, "student_name": "Cleo"}])
+
+
+def test_rows_of_a_large_workbook_stay_spread(spark, tmp_path):
+    """Joining rows to their accepted file must not bring a file's rows to one task."""
+    drop(tmp_path, a__xlsx=workbook(HEADER, ["7", "2024-01-02", "regular", "Ana"], ["8", "45293", "trial", "Ben"]), b__xlsx=workbook(HEADER, ["x", "2024-01-02", "regular", "Dae"]))
+    listing, _, rows = publishing._decoded_folder(spark, str(tmp_path))
+    candidates = loading.converted_candidates(listing, rows)
+    plan = candidates._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted(row.student_id for row in candidates.collect()) == [7, 8]
+    assert [tuple(row) for row in validation.batch_violations(listing, rows, converted=True).collect()] == [("b.xlsx", "null_student_id", 1)]
